@@ -35,19 +35,18 @@ def parse_readings(messages: DataFrame, value_col: str = "value") -> DataFrame:
     signals become the nearest 32-bit floats.  Fields beyond the eleventh are
     ignored.  The whole step is one projection with no shuffle.
     """
-    value = F.col(value_col)
-    parts = split_keep_empty(value)
-    reason = reject_reason(value)
-    ok = reason.isNull()
-    fields = {name: field(parts, i) for i, name in enumerate(READING_TEXT_COLUMNS)}
-    parsed = [F.when(ok, fields[c]).alias(c) for c in READING_TEXT_COLUMNS] + [
+    keep = [c for c in messages.columns if c not in READING_COLUMNS and c != "reason"]
+    staged = (messages
+              .withColumn("_parts", split_keep_empty(F.col(value_col)))
+              .withColumn("_reason", reject_reason(F.col(value_col))))
+    parts, ok = F.col("_parts"), F.col("_reason").isNull()
+    parsed = [F.when(ok, field(parts, i)).alias(c) for i, c in enumerate(READING_TEXT_COLUMNS)] + [
         F.when(ok, field(parts, 8).cast("int")).alias("level"),
         F.when(ok, field(parts, 9).cast("float")).alias("signal_strength"),
         F.when(ok, field(parts, 10).cast("float")).alias("signal_noise"),
-        reason.alias("reason"),
+        F.col("_reason").alias("reason"),
     ]
-    keep = [c for c in messages.columns if c not in READING_COLUMNS and c != "reason"]
-    return messages.select(*keep, *parsed)
+    return staged.select(*keep, *parsed)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

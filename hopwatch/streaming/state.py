@@ -1,0 +1,147 @@
+"""Per-device health state for Structured Streaming.
+
+Row windows are not allowed on streams, so each device's last readings live
+in the state store.  The function below runs per device and micro-batch
+(``applyInPandasWithState``): it orders the batch's readings by ``seq``,
+continues the stored history, and emits one health row per reading with the
+same float32 arithmetic as the batch job.  The maths is vectorised with
+numpy over the batch; only the emitted arrays are built per row.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+from hopwatch.schemas import DEVICE_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
+
+# Executors need this module's functions; ship them with each job instead of
+# requiring the package to be installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("strengths", T.ArrayType(T.FloatType())),
+    T.StructField("noises", T.ArrayType(T.FloatType())),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("last_flag", T.IntegerType()),
+])
+
+
+def output_schema(carry_columns: list[str]) -> T.StructType:
+    """Health rows, the previous flag and the carried reading columns."""
+    types = {f.name: f.dataType for f in DEVICE_SCHEMA.fields}
+    types.update({f.name: f.dataType for f in MESSAGE_SCHEMA.fields})
+    fields = [T.StructField("seq", T.LongType()), T.StructField("ip", T.StringType()),
+              T.StructField("avg_strength", T.FloatType()),
+              T.StructField("strengths", T.ArrayType(T.FloatType())),
+              T.StructField("avg_noise", T.FloatType()),
+              T.StructField("noises", T.ArrayType(T.FloatType())),
+              T.StructField("health_status", T.IntegerType()),
+              T.StructField("previous_status", T.IntegerType())]
+    names = {f.name for f in fields}
+    fields += [T.StructField(c, types[c]) for c in carry_columns if c not in names]
+    return T.StructType(fields)
+
+
+def rolling_windows(values: np.ndarray, starts: np.ndarray, window: int):
+    """Float32 means and slices of ``values`` over ``[start_i, i]`` for each i.
+
+    ``values`` holds stored history followed by new readings.  The mean adds
+    oldest first in float32 and divides once, matching the batch job.
+    """
+    idx = np.arange(len(values))
+    acc = np.zeros(len(values), dtype=np.float32)
+    for back in range(window - 1, -1, -1):
+        j = idx - back
+        use = j >= starts
+        acc = np.where(use, (acc + values[np.clip(j, 0, None)]).astype(np.float32), acc)
+    counts = idx - starts + 1
+    means = (acc.astype(np.float64) / counts).astype(np.float32)
+    return means, counts
+
+
+def make_health_state_function(window: int = 3, strength_below: float = 25.0,
+                               noise_above: float = 65.0, idle_gap_seconds: float | None = None,
+                               carry_columns: tuple[str, ...] = ()):
+    """Build the state function for ``applyInPandasWithState``.
+
+    Input rows carry ``seq``, ``signal_strength``, ``signal_noise`` and, for
+    idle reset, ``ts_us`` (producer time in microseconds); with seeding,
+    ``seed_strength`` and ``seed_noise`` (used only when the device has no
+    state yet).  State holds the last ``window - 1`` signals and the last
+    producer time, and never expires unless an idle gap clears it.
+    """
+    gap_us = None if idle_gap_seconds is None else int(idle_gap_seconds * 1_000_000)
+    keep = window - 1
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # Silent for longer than the idle gap: the next reading starts fresh anyway.
+            state.remove()
+            return
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+        pdf = pdf.reset_index(drop=True)
+        if state.exists:
+            s_hist, n_hist, last_ts, last_flag = state.get
+            s_hist, n_hist = list(s_hist or []), list(n_hist or [])
+        else:
+            s_hist, n_hist, last_ts, last_flag = [], [], None, None
+            if "seed_strength" in pdf.columns:
+                s0, n0 = pdf["seed_strength"].iloc[0], pdf["seed_noise"].iloc[0]
+                if pd.notna(s0) and pd.notna(n0) and keep > 0:
+                    s_hist, n_hist = [np.float32(s0)], [np.float32(n0)]
+        h = len(s_hist)
+        n_new = len(pdf)
+        strengths = np.concatenate([np.asarray(s_hist, dtype=np.float32),
+                                    pdf["signal_strength"].to_numpy(dtype=np.float32)])
+        noises = np.concatenate([np.asarray(n_hist, dtype=np.float32),
+                                 pdf["signal_noise"].to_numpy(dtype=np.float32)])
+        idx = np.arange(h + n_new)
+        fresh = np.zeros(h + n_new, dtype=bool)
+        if gap_us is not None:
+            ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+            prev = np.concatenate([[last_ts if last_ts is not None else ts[0]], ts[:-1]])
+            fresh[h:] = (ts - prev) > gap_us
+            if last_ts is None:
+                fresh[h] = False
+        seg_start = np.maximum.accumulate(np.where(fresh, idx, 0))
+        starts = np.maximum(idx - (window - 1), seg_start)
+        avg_s, _ = rolling_windows(strengths, starts, window)
+        avg_n, _ = rolling_windows(noises, starts, window)
+        flags = ((avg_s < np.float32(strength_below)) & (avg_n > np.float32(noise_above))).astype(
+            np.int32)
+        out = pd.DataFrame({
+            "seq": pdf["seq"].to_numpy(),
+            "ip": key[0],
+            "avg_strength": avg_s[h:],
+            "strengths": [strengths[starts[i]:i + 1].copy() for i in range(h, h + n_new)],
+            "avg_noise": avg_n[h:],
+            "noises": [noises[starts[i]:i + 1].copy() for i in range(h, h + n_new)],
+            "health_status": flags[h:],
+            "previous_status": pd.array(
+                [last_flag] + flags[h:h + n_new - 1].tolist(), dtype="Int32"),
+        })
+        for c in carry_columns:
+            if c not in out.columns:
+                out[c] = pdf[c].to_numpy()
+        last = h + n_new - 1
+        tail_from = max(starts[last], last + 1 - keep) if keep > 0 else last + 1
+        new_last_ts = int(pdf["ts_us"].iloc[-1]) if gap_us is not None else None
+        state.update((strengths[tail_from:last + 1].tolist(), noises[tail_from:last + 1].tolist(),
+                      new_last_ts, int(flags[last])))
+        if gap_us is not None:
+            state.setTimeoutTimestamp(new_last_ts // 1000 + gap_us // 1000)
+        yield out
+
+    return fn
+
+
+CARRY_READING_COLUMNS = tuple(c for c in READING_COLUMNS if c not in ("ip",)) + ("sent_at",)
