@@ -30,20 +30,28 @@ def read_route_file(spark: SparkSession, path: str) -> DataFrame:
             .select(F.get(parts, 0).alias("first_hop"), parts.alias("path")))
 
 
+#: Stands for a quoted empty field while parsing; the reader would otherwise
+#: fold it into null together with an unquoted empty field.
+_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType,
                     sep: str = ";", timestamp_format: str | None = None) -> DataFrame:
     """A delimited export with a header line and double-quoted fields.
 
-    The header is dropped by position; a doubled quote inside a field is one
-    quote; an empty unquoted field is null while ``""`` is an empty string;
-    white space inside quotes is kept.
+    The header (first line of each file) is dropped by position; a doubled
+    quote inside a field is one quote; white space inside quotes is kept; an
+    empty unquoted field is null while a quoted empty field is ''.
     """
     reader = (spark.read.option("sep", sep).option("header", True)
               .option("quote", '"').option("escape", '"')
-              .option("nullValue", None).option("emptyValue", "")
+              .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST"))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
-    return reader.schema(schema).csv(path)
+    df = reader.schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])

@@ -200,6 +200,19 @@ def device_health(messages: DataFrame, opts: RunOptions, preview_rows: int = 10)
     return log_path
 
 
+def device_store(messages: DataFrame, opts: RunOptions, url: str, table: str,
+                 properties: dict) -> None:
+    """The live job writing to an external SQL device table, one MERGE per batch."""
+    from hopwatch.sinks.jdbc import device_store_writer
+    good, bad = parse_stream(messages)
+    rows = track_health(good)
+    writer = rows.writeStream.outputMode("append").foreachBatch(
+        device_store_writer(url, table, properties, opts.output("key_rejects")))
+    q1 = _start(writer, opts, "device_store")
+    q2 = quarantine(bad, opts)
+    _finish([q1, q2], opts)
+
+
 def windowed_signals(messages: DataFrame, opts: RunOptions, size: str = "10 seconds",
                      slide: str = "2 seconds", lateness: str = "10 minutes") -> str:
     """Per device and sliding window of producer time: count and mean signals.
