@@ -149,14 +149,14 @@ def health_episodes(rolling: DataFrame, buckets: int | None = None) -> DataFrame
     staged = with_order_buckets(rolling, F.col("seq"), buckets)
     staged = previous_in_order(staged, ["ip"], ["seq"], F.col("health_status"), "_prev_flag")
     start = (F.col("health_status") == 1) & F.coalesce(F.col("_prev_flag") != 1, F.lit(True))
-    staged = running_sum_in_order(staged, ["ip"], ["seq"], start.cast("long"), "_run")
+    staged = running_sum_in_order(staged, ["ip"], ["seq"], start.cast("long"), "_episode")
     flagged = staged.filter(F.col("health_status") == 1)
-    return (flagged.groupBy("ip", "_run")
+    return (flagged.groupBy("ip", "_episode")
             .agg(F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"),
                  F.count(F.lit(1)).alias("readings"),
                  F.min_by("sent_at", "seq").alias("start_sent_at"),
                  F.max_by("sent_at", "seq").alias("end_sent_at"))
-            .drop("_run"))
+            .drop("_episode"))
 
 
 def hourly_health(rolling: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def running_sum_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
     staged = df.withColumn("_val", value.cast("long"))
     w = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = staged.withColumn("_run", F.sum("_val").over(w))
+    inner = staged.withColumn("_in_range", F.sum("_val").over(w))
     totals = staged.groupBy(*keys, BUCKET).agg(F.sum("_val").alias("_tot"))
     before = (totals.withColumn(
         "_before", F.coalesce(F.sum("_tot").over(
@@ -82,5 +82,5 @@ def running_sum_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .select(*keys, BUCKET, "_before"))
     return (inner.join(before, [*keys, BUCKET], "left")
-            .withColumn(name, F.col("_run") + F.col("_before"))
-            .drop("_val", "_run", "_before"))
+            .withColumn(name, F.col("_in_range") + F.col("_before"))
+            .drop("_val", "_in_range", "_before"))

@@ -9,6 +9,7 @@ from hopwatch.operators import merge as M
 from hopwatch.operators import modems as MD
 from hopwatch.operators import reports as RP
 from hopwatch.plans.signals import device_table_after_readings
+from hopwatch.sinks.topics import publish
 from hopwatch.schemas import DEVICE_COLUMNS
 from hopwatch.sources import read_table
 
@@ -66,9 +67,15 @@ def modem_stats_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return MD.accepted(stored).drop("raw")
 
 
-def publish_modem_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Modem rows as pipe-delimited messages keyed by modem."""
-    return MD.messages(read_table(spark, data_dir, "modem_stats"))
+def publish_modem_messages(spark: SparkSession, data_dir: str, brokers: str | None = None,
+                           topic: str = "modem_stats") -> DataFrame:
+    """Modem rows as pipe-delimited messages keyed by modem, written to a topic."""
+    messages = MD.messages(read_table(spark, data_dir, "modem_stats"))
+    folder = None if brokers else run_folder(spark, "topics")
+    publish(messages, topic, brokers=brokers, folder=folder)
+    if folder is None:
+        return messages
+    return spark.read.parquet(f"{folder}/{topic}")
 
 
 def modem_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from hopwatch.operators import health as H
 from hopwatch.operators import merge as M
 from hopwatch.operators import quality as Q
 from hopwatch.operators import readings as R
+from hopwatch.sinks.topics import publish
 from hopwatch.schemas import DEVICE_COLUMNS, HEALTH_COLUMNS, READING_COLUMNS
 from hopwatch.sources import read_table
 
@@ -52,9 +53,8 @@ def parse_reading_messages(spark: SparkSession, data_dir: str,
     parsed = parsed_messages(spark, data_dir).select(*PARSED_COLUMNS, "value", "sent_at")
     R.accepted(parsed).write.mode("overwrite").parquet(f"{out_dir}/accepted")
     R.rejected(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    spark_ = parsed.sparkSession
-    good = spark_.read.parquet(f"{out_dir}/accepted").withColumn("reason", F.lit(None).cast("string"))
-    bad = spark_.read.parquet(f"{out_dir}/quarantine")
+    good = spark.read.parquet(f"{out_dir}/accepted").withColumn("reason", F.lit(None).cast("string"))
+    bad = spark.read.parquet(f"{out_dir}/quarantine")
     for c, t in [(c, "string") for c in READING_COLUMNS[:8]] + [
             ("level", "int"), ("signal_strength", "float"), ("signal_noise", "float")]:
         bad = bad.withColumn(c, F.lit(None).cast(t))
@@ -91,9 +91,19 @@ def device_table_after_readings(spark: SparkSession, data_dir: str) -> DataFrame
     return M.apply_readings(base, rolling_health(spark, data_dir))
 
 
-def publish_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted readings re-encoded as clean pipe-delimited messages keyed by device."""
-    return R.clean_message(accepted_readings(spark, data_dir))
+def publish_clean_readings(spark: SparkSession, data_dir: str, brokers: str | None = None,
+                           topic: str = "signals_clean") -> DataFrame:
+    """Accepted readings re-encoded as clean pipe-delimited messages keyed by device.
+
+    The messages are written to ``topic`` (Kafka with ``brokers``, else a
+    topic folder in a run folder) and returned.
+    """
+    messages = R.clean_message(accepted_readings(spark, data_dir))
+    folder = None if brokers else run_folder(spark, "topics")
+    publish(messages, topic, brokers=brokers, folder=folder, order="seq")
+    if folder is None:
+        return messages
+    return spark.read.parquet(f"{folder}/{topic}")
 
 
 def health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
