@@ -61,29 +61,56 @@ def join_fields(cols: list[Column], delimiter: str = "|") -> Column:
                         delimiter)
 
 
+def _shortest_scientific(value: Column) -> Column:
+    """Fewest significant digits (1 to 9) that read back as the same float.
+
+    Each candidate rounds the float's exact value to ``p`` digits; the first
+    that round-trips is the shortest, and among equally short ones the
+    closest.  (The JVM's own float-to-text is not always shortest.)
+    """
+    d = value.cast("double")
+    candidates = []
+    for p in range(1, 10):
+        text = F.format_string(f"%.{p - 1}e", d)
+        candidates.append(F.when(text.cast("float") == value, text))
+    return F.coalesce(*candidates)
+
+
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` once, so it is not copied per use."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _plain_from_scientific(sci: Column) -> Column:
+    """``d.ddddE[+-]xx`` (no sign) as a plain decimal with a digit after the point."""
+    def from_parts(mant, exp):
+        digits = F.regexp_replace(mant, r"\.", "")
+        int_len = exp + 1
+        padded = F.rpad(digits, F.greatest(int_len, F.length(digits)), "0")
+        frac = F.regexp_replace(F.substr(padded, int_len + 1), "0+$", "")
+        large = F.concat(F.substr(padded, F.lit(1), int_len), F.lit("."),
+                         F.when(frac == "", F.lit("0")).otherwise(frac))
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1),
+                         F.regexp_replace(digits, "0+$", ""))
+        return F.when(exp >= 0, large).otherwise(small)
+    return _let(sci, lambda s: from_parts(
+        F.substring_index(s, "E", 1), F.substring_index(s, "E", -1).try_cast("int")))
+
+
 def float_text(c: str | Column) -> Column:
     """Shortest plain decimal that reads back as the same 32-bit float.
 
     Always has a digit after the point (``74`` -> ``74.0``) and never uses an
-    exponent, so the text passes :data:`DECIMAL_TEXT`.  The JVM gives the
-    shortest significant digits; values it writes in scientific notation
-    (below 1e-3 or from 1e7) are expanded here.
+    exponent, so the text passes :data:`DECIMAL_TEXT`.
     """
-    value = col_(c).cast("float")
-    s = value.cast("string")
-    neg = s.startswith("-")
-    body = F.when(neg, F.substr(s, F.lit(2))).otherwise(s)
-    mant = F.substring_index(body, "E", 1)
-    exp = F.substring_index(body, "E", -1).try_cast("int")
-    digits = F.regexp_replace(mant, r"\.", "")
-    # The mantissa is d.ddd, so the value is 0.dddd * 10^(exp + 1).
-    int_len = exp + 1
-    padded = F.rpad(digits, F.greatest(int_len, F.length(digits)), "0")
-    frac = F.regexp_replace(F.substr(padded, int_len + 1), "0+$", "")
-    large = F.concat(F.substr(padded, F.lit(1), int_len), F.lit("."),
-                     F.when(frac == "", F.lit("0")).otherwise(frac))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1),
-                     F.regexp_replace(digits, "0+$", ""))
-    plain = F.when(~body.contains("E"), body).when(exp >= 0, large).otherwise(small)
-    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), plain))
+    def signed(sci):
+        unsigned = F.when(sci.startswith("-"), F.substr(sci, F.lit(2))).otherwise(sci)
+        sign = F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+        return F.concat(sign, _plain_from_scientific(unsigned))
+
+    def render(v):
+        finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+        return (F.when(v.isNull(), F.lit(None).cast("string"))
+                .when(~finite, v.cast("string"))
+                .otherwise(_let(F.upper(_shortest_scientific(v)), signed)))
+    return _let(col_(c).cast("float"), render)
