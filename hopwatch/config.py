@@ -69,3 +69,14 @@ def _join(root: str, leaf: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return _join(data_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For a frame that several branches of a plan consume: each branch then
+    scans the written rows instead of recomputing their whole lineage, and a
+    lost executor recovers them from storage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

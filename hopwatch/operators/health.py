@@ -22,7 +22,8 @@ MIN_SEQ = -(2 ** 63)
 def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame | None = None,
                     idle_gap_seconds: float | None = None, time_col: str = "sent_at",
                     strength_below: float = 25.0, noise_above: float = 65.0,
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None,
+                    bounds: tuple[int, int] | None = None) -> DataFrame:
     """Per reading: the device's last ``window`` signals, their means and the flag.
 
     ``readings`` needs ``ip``, ``seq``, ``signal_strength`` and ``signal_noise``;
@@ -36,39 +37,40 @@ def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame |
 
     Each device's readings are split into seq ranges (see
     :mod:`hopwatch.operators.ordered`), so a device that sends a large share of
-    all readings is still spread over many tasks.
+    all readings is still spread over many tasks.  The window inside a range
+    and the tail of each range come from the same window column, so the
+    input is shuffled once; the carry between ranges is a small table with
+    one row per device and range.  ``bounds`` (lowest and highest seq) saves
+    a pass over the readings.
     """
     ts = F.col(time_col) if idle_gap_seconds is not None else F.lit(None).cast("timestamp")
     elem = F.struct(F.col("seq").alias("seq"),
                     F.col("signal_strength").cast("float").alias("s"),
                     F.col("signal_noise").cast("float").alias("n"),
                     ts.alias("ts"))
-    staged = with_order_buckets(readings, F.col("seq"), buckets).withColumn("_e", elem)
-    part = Window.partitionBy("ip", BUCKET)
-    ordered = part.orderBy("seq")
-    staged = (staged
-              .withColumn("_win", F.collect_list("_e").over(ordered.rowsBetween(1 - window, 0)))
-              .withColumn("_rn", F.row_number().over(ordered))
-              .withColumn("_cnt", F.count(F.lit(1)).over(part)))
+    staged = with_order_buckets(readings, F.col("seq"), buckets, bounds).withColumn("_e", elem)
+    ordered = Window.partitionBy("ip", BUCKET).orderBy("seq")
+    staged = staged.withColumn("_win", F.collect_list("_e").over(ordered.rowsBetween(1 - window, 0)))
     empty = F.slice(F.col("_win"), 1, 0)
     if window > 1:
-        tails = (staged.filter(F.col("_rn") > F.col("_cnt") - (window - 1))
-                 .groupBy("ip", BUCKET)
-                 .agg(F.array_sort(F.collect_list("_e")).alias("_tail")))
+        # The last row's window holds the last readings of its range.
+        last_win = F.max_by("_win", "seq")
+        tails = (staged.groupBy("ip", BUCKET).agg(last_win.alias("_last"))
+                 .select("ip", BUCKET, F.slice("_last", F.greatest(
+                     F.size("_last") - (window - 2), F.lit(1)), window - 1).alias("_tail")))
         if seeds is not None:
             seed_elem = F.struct(F.lit(MIN_SEQ).cast("long").alias("seq"),
                                  F.col("signal_strength").cast("float").alias("s"),
                                  F.col("signal_noise").cast("float").alias("n"),
                                  F.lit(None).cast("timestamp").alias("ts"))
-            seed_rows = seeds.select("ip", F.lit(-1).cast("long").alias(BUCKET),
+            seed_rows = seeds.select("ip", F.lit(-(2 ** 62)).cast("long").alias(BUCKET),
                                      F.array(seed_elem).alias("_tail"))
             tails = tails.unionByName(seed_rows)
         prior = Window.partitionBy("ip").orderBy(BUCKET).rowsBetween(1 - window, -1)
-        carried = F.array_sort(F.flatten(F.collect_list("_tail").over(prior)))
-        carry = (tails.withColumn("_carry", F.slice(carried, F.greatest(
-            F.size(carried) - (window - 2), F.lit(1)), window - 1))
-            .filter(F.col(BUCKET) >= 0)
-            .select("ip", BUCKET, "_carry"))
+        carry = (tails.withColumn("_prior", F.array_sort(F.flatten(F.collect_list("_tail").over(prior))))
+                 .filter(F.col(BUCKET) > -(2 ** 62))
+                 .select("ip", BUCKET, F.slice("_prior", F.greatest(
+                     F.size("_prior") - (window - 2), F.lit(1)), window - 1).alias("_carry")))
         staged = staged.join(carry, ["ip", BUCKET], "left")
         hist = F.concat(F.coalesce(F.col("_carry"), empty), F.col("_win"))
     else:
@@ -94,7 +96,7 @@ def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame |
            .withColumn("avg_noise", float32_mean(F.col("noises"))))
     out = out.withColumn("health_status", flag_unhealthy(
         F.col("avg_strength"), F.col("avg_noise"), strength_below, noise_above))
-    return out.drop("_e", "_win", "_rn", "_cnt", "_carry", "_hist", BUCKET)
+    return out.drop("_e", "_win", "_carry", "_hist", BUCKET)
 
 
 def current_health(rolling: DataFrame) -> DataFrame:
@@ -114,39 +116,43 @@ def current_health(rolling: DataFrame) -> DataFrame:
                     F.col("ever_unhealthy").cast("int").alias("ever_unhealthy")))
 
 
-def with_previous_status(rolling: DataFrame, buckets: int | None = None) -> DataFrame:
+def with_previous_status(rolling: DataFrame, buckets: int | None = None,
+                         bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``previous_status``: the flag of the device's previous reading, null for the first."""
-    staged = with_order_buckets(rolling, F.col("seq"), buckets)
+    staged = with_order_buckets(rolling, F.col("seq"), buckets, bounds)
     out = previous_in_order(staged, ["ip"], ["seq"], F.col("health_status"), "previous_status")
     return out.drop("previous_status_exists", BUCKET)
 
 
-def health_changes(rolling: DataFrame, buckets: int | None = None) -> DataFrame:
+def health_changes(rolling: DataFrame, buckets: int | None = None,
+                   bounds: tuple[int, int] | None = None) -> DataFrame:
     """Readings whose flag differs from the device's previous flag.
 
     A device's first reading counts as a change only when it is flagged.
     """
-    prev = with_previous_status(rolling, buckets)
+    prev = with_previous_status(rolling, buckets, bounds)
     changed = (F.col("previous_status").isNull() & (F.col("health_status") == 1)) | (
         F.col("previous_status").isNotNull() & (F.col("health_status") != F.col("previous_status")))
     return prev.filter(changed)
 
 
-def turned_unhealthy(rolling: DataFrame, buckets: int | None = None) -> DataFrame:
+def turned_unhealthy(rolling: DataFrame, buckets: int | None = None,
+                     bounds: tuple[int, int] | None = None) -> DataFrame:
     """Readings flagged while the device's previous reading was not (or absent)."""
-    prev = with_previous_status(rolling, buckets)
+    prev = with_previous_status(rolling, buckets, bounds)
     return prev.filter((F.col("health_status") == 1)
                        & (F.col("previous_status").isNull() | (F.col("previous_status") == 0)))
 
 
-def health_episodes(rolling: DataFrame, buckets: int | None = None) -> DataFrame:
+def health_episodes(rolling: DataFrame, buckets: int | None = None,
+                    bounds: tuple[int, int] | None = None) -> DataFrame:
     """Maximal runs of consecutive flagged readings per device.
 
     A run starts at a flagged reading whose previous reading is not flagged.
     The running count of starts numbers the runs; grouping flagged readings by
     device and run number is then an ordinary partial aggregate.
     """
-    staged = with_order_buckets(rolling, F.col("seq"), buckets)
+    staged = with_order_buckets(rolling, F.col("seq"), buckets, bounds)
     staged = previous_in_order(staged, ["ip"], ["seq"], F.col("health_status"), "_prev_flag")
     start = (F.col("health_status") == 1) & F.coalesce(F.col("_prev_flag") != 1, F.lit(True))
     staged = running_sum_in_order(staged, ["ip"], ["seq"], start.cast("long"), "_episode")

@@ -25,16 +25,19 @@ def default_bucket_count(df: DataFrame) -> int:
     return max(1, 4 * parts)
 
 
-def with_order_buckets(df: DataFrame, order_value: Column, buckets: int | None = None) -> DataFrame:
+def with_order_buckets(df: DataFrame, order_value: Column, buckets: int | None = None,
+                       bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``_bucket``: equal-width ranges of a numeric order value.
 
-    Only the minimum and maximum of the order value are fetched to the driver.
-    Bucket numbers are monotone in the order value, so bucket ``b`` holds only
-    rows that precede every row of bucket ``b + 1``.
+    Only the minimum and maximum of the order value are fetched to the driver
+    (or given as ``bounds``, e.g. from a cheap one-column read of the source;
+    any range works, values outside it just get outer bucket numbers).
+    Bucket numbers are monotone in the order value, so bucket ``b`` holds
+    only rows that precede every row of bucket ``b + 1``.
     """
     buckets = buckets or default_bucket_count(df)
     ov = order_value.cast("long")
-    lo, hi = df.select(F.min(ov), F.max(ov)).first()
+    lo, hi = bounds if bounds is not None else df.select(F.min(ov), F.max(ov)).first()
     if lo is None:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
     width = max(1, math.ceil((hi - lo + 1) / buckets))

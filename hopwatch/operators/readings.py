@@ -49,6 +49,33 @@ def parse_readings(messages: DataFrame, value_col: str = "value") -> DataFrame:
     return staged.select(*keep, *parsed)
 
 
+#: A message with no reject reason: a non-empty address, seven more fields, an
+#: integer level and two plain decimal signals, then optional extra fields.
+ACCEPTED_MESSAGE = (r"(?s)^[^|]+\|(?:[^|]*\|){7}(-?[0-9]+)\|"
+                    r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\|"
+                    r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:\|.*)?\z")
+
+
+def accepted_readings(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Only the accepted messages, split into typed fields.
+
+    Equivalent to keeping rows of :func:`parse_readings` without a reason,
+    but the filter is one anchored pattern plus the level's 32-bit range
+    check, and only accepted rows are split; this keeps the work small when
+    the filter runs right at the scan.
+    """
+    value = F.col(value_col)
+    level = F.regexp_extract(value, ACCEPTED_MESSAGE, 1)
+    ok = value.rlike(ACCEPTED_MESSAGE) & level.try_cast("int").isNotNull()
+    keep = [c for c in messages.columns if c not in READING_COLUMNS and c != "reason"]
+    staged = messages.filter(ok).withColumn("_parts", split_keep_empty(value))
+    parts = F.col("_parts")
+    return staged.select(*keep, *[field(parts, i).alias(c) for i, c in enumerate(READING_TEXT_COLUMNS)],
+                         field(parts, 8).cast("int").alias("level"),
+                         field(parts, 9).cast("float").alias("signal_strength"),
+                         field(parts, 10).cast("float").alias("signal_noise"))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """Accepted readings of :func:`parse_readings`, without ``reason``."""
     return parsed.filter(F.col("reason").isNull()).drop("reason")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopwatch.config import run_folder
+from hopwatch.config import materialize, run_folder
 from hopwatch.operators import health as H
 from hopwatch.operators import merge as M
 from hopwatch.operators import quality as Q
@@ -28,11 +28,18 @@ def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted readings with ``seq``, ``topic``, ``sent_at`` and the eleven fields."""
-    return R.accepted(parsed_messages(spark, data_dir))
+    return R.accepted_readings(read_table(spark, data_dir, "reading_messages"))
+
+
+def seq_bounds(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Lowest and highest message seq, from the seq column alone (no parsing)."""
+    lo, hi = read_table(spark, data_dir, "reading_messages").agg(F.min("seq"), F.max("seq")).first()
+    return (lo, hi) if lo is not None else (0, 0)
 
 
 def rolling_health(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
     """Accepted readings with their rolling signals and health flag."""
+    kwargs.setdefault("bounds", seq_bounds(spark, data_dir))
     return H.rolling_signals(accepted_readings(spark, data_dir), **kwargs)
 
 
@@ -108,7 +115,10 @@ def publish_clean_readings(spark: SparkSession, data_dir: str, brokers: str | No
 
 def health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive flagged readings per device."""
-    return H.health_episodes(rolling_health(spark, data_dir)).select(
+    bounds = seq_bounds(spark, data_dir)
+    rolling = materialize(rolling_health(spark, data_dir, bounds=bounds)
+                          .select("ip", "seq", "sent_at", "health_status"))
+    return H.health_episodes(rolling, bounds=bounds).select(
         "ip", "start_seq", "end_seq", "readings", "start_sent_at", "end_sent_at")
 
 

@@ -11,6 +11,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` from a folder of ``<name>.parquet`` tables.
 
     Columns and filters chosen later reach the Parquet scan, so only the
-    columns a job uses are read.
+    columns a job uses are read.  A table stored as fewer splits than the
+    cluster has cores (one small file with a single row group, say) is
+    spread round-robin so that parsing runs on every core; a large table
+    already has many splits and is left as it is.
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df

@@ -25,3 +25,20 @@ def test_rolling_matches_reference(spark, request, which):
 def test_current_health_matches_reference(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(S.current_device_health(spark, d), reference_sql("current_device_health"), d)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_accepted_path_equals_parser(spark, request, which):
+    d = request.getfixturevalue(which)
+    msgs = S.read_table(spark, d, "reading_messages")
+    want = R.accepted(R.parse_readings(msgs)).drop("msg_key", "value")
+    got = R.accepted_readings(msgs).drop("msg_key", "value")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_accepted_path_on_odd_messages(spark):
+    from tests.test_cases import MESSAGES
+    df = spark.createDataFrame([(i, "t", m) for i, (m, _) in enumerate(MESSAGES)],
+                               "seq long, topic string, value string")
+    assert sorted(r.seq for r in R.accepted_readings(df).collect()) == [
+        i for i, (_, reason) in enumerate(MESSAGES) if reason is None]
