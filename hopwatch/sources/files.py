@@ -55,3 +55,50 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*[
         F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+
+
+def read_modem_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Cable-modem telemetry files (comma-separated, header) as 25 text columns.
+
+    Every field is read as text, missing ones as ''; :func:`hopwatch.operators.modems.load`
+    types and validates them.
+    """
+    from hopwatch.schemas import MODEM_COLUMNS
+    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in MODEM_COLUMNS])
+    df = (spark.read.option("header", True).option("emptyValue", "").option("nullValue", None)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .schema(schema).csv(path))
+    return df.select(*[F.coalesce(F.col(n), F.lit("")).alias(n) for n, _ in MODEM_COLUMNS])
+
+
+def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict,
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """Any SQL query on an external store, with every column as trimmed text.
+
+    Nulls become '' and fixed-width keys lose their padding, the way the
+    operations notebook shows store results.  Large reads can be split over
+    ``partitions`` ranges of a numeric ``partition_column``.
+    """
+    from hopwatch.functions import strip_ws
+    reader = spark.read.format("jdbc").option("url", url)
+    for k, v in properties.items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("dbtable", f"({query}) q")
+                  .option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", partitions))
+    else:
+        reader = reader.option("query", query)
+    df = reader.load()
+    return df.select(*[F.coalesce(strip_ws(F.col(c).cast("string")), F.lit("")).alias(c)
+                       for c in df.columns])
+
+
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Several feeds with the same columns as one (union all, by column name)."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out

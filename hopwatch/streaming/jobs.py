@@ -213,6 +213,34 @@ def device_store(messages: DataFrame, opts: RunOptions, url: str, table: str,
     _finish([q1, q2], opts)
 
 
+def device_routes_writer(log_path: str):
+    """``foreachBatch`` handler: the batch's latest row per device and route, by batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = (batch.groupBy("ip", "route_id")
+                  .agg(F.max_by(F.struct("position", "health_status", "last_seq"), "last_seq")
+                       .alias("r"))
+                  .select("ip", "route_id", "r.position", "r.health_status", "r.last_seq"))
+        latest.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+    return write
+
+
+def health_on_routes(messages: DataFrame, route_addresses: DataFrame, opts: RunOptions) -> str:
+    """Keep every device's routes joined to its current flag as readings stream in.
+
+    A stream-static join: each health row meets the route positions of its
+    device, loaded once for the run.  Each batch's latest row per device and
+    route goes to a log; the current table is its latest row by seq.
+    """
+    good, _ = parse_stream(messages)
+    rows = track_health(good).select("ip", F.col("seq").alias("last_seq"), "health_status")
+    joined = rows.join(route_addresses, "ip")
+    log_path = opts.output("device_routes")
+    q = _start(joined.writeStream.outputMode("append").foreachBatch(device_routes_writer(log_path)),
+               opts, "device_routes")
+    _finish([q], opts)
+    return log_path
+
+
 def windowed_signals(messages: DataFrame, opts: RunOptions, size: str = "10 seconds",
                      slide: str = "2 seconds", lateness: str = "10 minutes") -> str:
     """Per device and sliding window of producer time: count and mean signals.
