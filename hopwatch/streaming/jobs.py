@@ -213,30 +213,36 @@ def device_store(messages: DataFrame, opts: RunOptions, url: str, table: str,
     _finish([q1, q2], opts)
 
 
-def device_routes_writer(log_path: str):
-    """``foreachBatch`` handler: the batch's latest row per device and route, by batch id."""
+def device_routes_writer(log_path: str, route_addresses: DataFrame):
+    """``foreachBatch`` handler: each device's latest flag in the batch, on all its routes.
+
+    The batch is first reduced to one row per device (a partial aggregate),
+    so a device reporting very often meets its routes once per batch, not
+    once per reading.  Rows are written under the batch id, so a replayed
+    batch replaces its own output.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = (batch.groupBy("ip", "route_id")
-                  .agg(F.max_by(F.struct("position", "health_status", "last_seq"), "last_seq")
-                       .alias("r"))
-                  .select("ip", "route_id", "r.position", "r.health_status", "r.last_seq"))
-        latest.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        latest = (batch.groupBy("ip")
+                  .agg(F.max_by("health_status", "last_seq").alias("health_status"),
+                       F.max("last_seq").alias("last_seq")))
+        joined = latest.join(route_addresses, "ip").select(
+            "ip", "route_id", "position", "health_status", "last_seq")
+        joined.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
     return write
 
 
 def health_on_routes(messages: DataFrame, route_addresses: DataFrame, opts: RunOptions) -> str:
     """Keep every device's routes joined to its current flag as readings stream in.
 
-    A stream-static join: each health row meets the route positions of its
-    device, loaded once for the run.  Each batch's latest row per device and
-    route goes to a log; the current table is its latest row by seq.
+    The topology's route positions are a static table loaded once for the
+    run; each micro-batch's latest flag per device is joined to them.  The
+    current table is the log's latest row per device and route.
     """
     good, _ = parse_stream(messages)
     rows = track_health(good).select("ip", F.col("seq").alias("last_seq"), "health_status")
-    joined = rows.join(route_addresses, "ip")
     log_path = opts.output("device_routes")
-    q = _start(joined.writeStream.outputMode("append").foreachBatch(device_routes_writer(log_path)),
-               opts, "device_routes")
+    q = _start(rows.writeStream.outputMode("append").foreachBatch(
+        device_routes_writer(log_path, route_addresses)), opts, "device_routes")
     _finish([q], opts)
     return log_path
 
