@@ -76,8 +76,8 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict,
                     upper: int | None = None, partitions: int = 1) -> DataFrame:
     """Any SQL query on an external store, with every column as trimmed text.
 
-    Nulls become '' and fixed-width keys lose their padding, the way the
-    operations notebook shows store results.  Large reads can be split over
+    Nulls become '' and fixed-width keys lose their padding, the way an
+    operator's query console shows store results.  Large reads can be split over
     ``partitions`` ranges of a numeric ``partition_column``.
     """
     from hopwatch.functions import strip_ws
