@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopwatch.schemas import DEVICE_COLUMNS, READING_COLUMNS
+from hopwatch.schemas import DEVICE_COLUMNS, DEVICE_SCHEMA, READING_COLUMNS
 
 
 def device_base(device_status: DataFrame) -> DataFrame:
@@ -68,3 +68,14 @@ def apply_readings(base: DataFrame, health_rows: DataFrame) -> DataFrame:
     """
     return upsert_rows(base, health_rows.select("seq", *READING_COLUMNS, "health_status"),
                        "ip", "seq", DEVICE_COLUMNS)
+
+
+def conform_device_info(rows: DataFrame, key_length: int = 15) -> tuple[DataFrame, DataFrame]:
+    """Rows in the device table's twelve typed columns, and the rows it cannot hold.
+
+    A row needs a non-null key of at most ``key_length`` characters; any
+    other row is returned in the second frame rather than truncated.
+    """
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DEVICE_SCHEMA.fields])
+    fits = F.col("ip").isNotNull() & (F.length("ip") <= key_length)
+    return typed.filter(fits), typed.filter(~fits)

@@ -178,3 +178,11 @@ def test_routes_whole_address_match_and_loops(spark):
     assert hit.count() == 0
     impact = TP.failure_impact(routes, spark.createDataFrame([("b",)], "ip string")).first()
     assert (impact.routes, impact.downstream_devices) == (1, 2)
+
+
+def test_long_keys_are_rejected_not_truncated(spark):
+    rows = device_rows(spark, [("10.0.0.1", None, None, None, None, None, None, None, 1, 1.0, 1.0, 0),
+                               ("2001:db8::1234:5678", None, None, None, None, None, None, None, 1, 1.0, 1.0, 0)])
+    ok, bad = M.conform_device_info(rows)
+    assert [r.ip for r in ok.collect()] == ["10.0.0.1"]
+    assert [r.ip for r in bad.collect()] == ["2001:db8::1234:5678"]
