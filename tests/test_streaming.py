@@ -87,3 +87,18 @@ def test_idle_reset_stream_equals_batch(spark, small_dir):
     want = H.rolling_signals(S.accepted_readings(spark, small_dir), idle_gap_seconds=60)
     got = _stream_in_parts(spark, small_dir, restart_after=2, idle_gap_seconds=60)
     same_rows(got, want.select(*HEALTH_COLUMNS))
+
+
+def test_windowed_signals_equal_batch_windows(spark, small_dir):
+    from hopwatch.operators import windows as W
+    got = ST.windowed_signals(spark, small_dir)
+    readings = S.accepted_readings(spark, small_dir)
+    marked = W.late_readings_marked(readings)
+    want = W.window_stats(marked.filter(~F.col("late")))
+    late_windows = W.window_stats(marked.filter(F.col("late"))).select("ip", "window_start")
+    # Windows holding a late reading may differ; every other window must match exactly.
+    keep = ["ip", "window_start"]
+    g = got.join(late_windows, keep, "left_anti")
+    w = want.join(late_windows, keep, "left_anti")
+    same_rows(g, w)
+    assert got.select(*keep).distinct().count() == got.count()
