@@ -104,7 +104,9 @@ def test_components_brute_force(spark, odd_dir):
     assert got == want
 
 
-def test_pagerank_fixed_point(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "mid_dir"])
+def test_pagerank_fixed_point(spark, request, which):
+    small_dir = request.getfixturevalue(which)
     edges = {e for e in edge_set(route_list(spark, small_dir)) if e[0] != e[1]}
     nodes = sorted({v for e in edges for v in e})
     n = len(nodes)
