@@ -177,3 +177,20 @@ def hourly_health(rolling: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("bad") > 0, 1)).alias("unhealthy_devices"))
             .withColumn("unhealthy_share",
                         F.col("unhealthy_readings").cast("double") / F.col("readings")))
+
+
+def flap_rate(rolling: DataFrame, buckets: int | None = None,
+              bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Per device and UTC day of producer time: readings, flagged readings, flag changes.
+
+    A change is a reading whose flag differs from the device's previous
+    reading (by seq), counted on the day of the later reading.  Devices that
+    change often are unstable even when they are rarely flagged for long.
+    """
+    prev = with_previous_status(rolling, buckets, bounds)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86400).cast("int"))
+    changed = F.col("previous_status").isNotNull() & (F.col("previous_status") != F.col("health_status"))
+    return (prev.groupBy("ip", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(F.col("health_status") == 1, 1)).alias("flagged"),
+                 F.count(F.when(changed, 1)).alias("changes")))

@@ -160,3 +160,11 @@ def silent_devices(spark: SparkSession, data_dir: str, quiet_hours: float = 24.0
     cutoff = F.lit(end) - F.expr(f"make_dt_interval(0, 0, 0, {float(quiet_hours) * 3600})")
     return (joined.filter(F.col("last_seen").isNull() | (F.col("last_seen") <= cutoff))
             .select("ip", "last_seen", "in_catalog", "in_status"))
+
+
+def device_flap_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day: readings, flagged readings and health-flag changes."""
+    bounds = seq_bounds(spark, data_dir)
+    rolling = materialize(rolling_health(spark, data_dir, bounds=bounds)
+                          .select("ip", "seq", "sent_at", "health_status"))
+    return H.flap_rate(rolling, bounds=bounds).select("ip", "day", "readings", "flagged", "changes")
