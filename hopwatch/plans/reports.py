@@ -86,3 +86,8 @@ def modem_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def modem_signal_by_cmts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily modems, readings and SNR per CMTS."""
     return MD.signal_by_cmts(MD.accepted(loaded_modems(spark, data_dir)))
+
+
+def modem_snr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per modem: valid readings, time span, mean SNR and SNR slope per day."""
+    return MD.snr_trend(MD.accepted(loaded_modems(spark, data_dir)))

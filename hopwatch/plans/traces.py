@@ -136,3 +136,8 @@ def first_host(body):
     doc = F.from_json(body, schema)
     valid = F.json_object_keys(body).isNotNull()
     return F.when(valid, F.get(doc["hosts"], 0)["host"])
+
+
+def route_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and day: traces that followed it and their mean final-hop time."""
+    return TR.latency_by_route_day(traces_with_hops(spark, data_dir))
