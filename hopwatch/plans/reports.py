@@ -61,9 +61,9 @@ def modem_stats_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Typed modem telemetry; rejected rows go to a quarantine table with the failing column."""
     out_dir = out_dir or run_folder(spark, "modem-load")
     loaded = loaded_modems(spark, data_dir)
-    loaded.write.mode("overwrite").parquet(f"{out_dir}/loaded")
+    loaded.write.mode("errorifexists").parquet(f"{out_dir}/loaded")
     stored = spark.read.parquet(f"{out_dir}/loaded")
-    MD.quarantined(stored).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    MD.quarantined(stored).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return MD.accepted(stored).drop("raw")
 
 

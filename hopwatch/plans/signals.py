@@ -58,8 +58,8 @@ def parse_reading_messages(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or run_folder(spark, "parsed-messages")
     parsed = parsed_messages(spark, data_dir).select(*PARSED_COLUMNS, "value", "sent_at")
-    R.accepted(parsed).write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    R.rejected(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    R.accepted(parsed).write.mode("errorifexists").parquet(f"{out_dir}/accepted")
+    R.rejected(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     good = spark.read.parquet(f"{out_dir}/accepted").withColumn("reason", F.lit(None).cast("string"))
     bad = spark.read.parquet(f"{out_dir}/quarantine")
     for c, t in [(c, "string") for c in READING_COLUMNS[:8]] + [

@@ -96,11 +96,11 @@ def hop_log_to_routes(spark: SparkSession, data_dir: str, route_file: str | None
     """Fold hop-log files into routes; write the route file and the malformed count."""
     route_file = route_file or run_folder(spark, "route-file")
     routes, malformed = HL.fold_routes(read_table(spark, data_dir, "hop_log"))
-    routes.write.mode("overwrite").parquet(f"{route_file}/routes")
+    routes.write.mode("errorifexists").parquet(f"{route_file}/routes")
     folded = spark.read.parquet(f"{route_file}/routes")
     write_lines(folded.orderBy("log_file", "route_no").select("route"), f"{route_file}/text",
-                mode="overwrite")
-    malformed.groupBy("log_file").count().write.mode("overwrite").parquet(
+                mode="errorifexists")
+    malformed.groupBy("log_file").count().write.mode("errorifexists").parquet(
         f"{route_file}/malformed_lines")
     return folded.select("log_file", "route_no", "route", "hops")
 
@@ -113,7 +113,7 @@ def hop_log_to_node_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_node_file(nodes: DataFrame, path: str) -> None:
     """The pipe-delimited node file: header, then one unquoted line per node row."""
     write_lines(nodes.select(join_fields([F.col(c) for c in NODE_COLUMNS])), path,
-                NODE_FILE_HEADER, mode="overwrite")
+                NODE_FILE_HEADER, mode="errorifexists")
 
 
 def node_file_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -81,3 +81,12 @@ def test_union_feeds(spark):
     a = spark.createDataFrame([(1, "x")], "seq long, value string")
     b = spark.createDataFrame([("y", 2)], "value string, seq long")
     assert sorted(r.seq for r in union_feeds(a, b).collect()) == [1, 2]
+
+
+def test_topology_reload_is_idempotent_and_append_only(spark, odd_dir):
+    from hopwatch.plans import topology as TPP
+    table = os.path.join(fresh("topology-"), "table")
+    first = TPP.load_topology(spark, odd_dir, table)
+    second = TPP.load_topology(spark, odd_dir, table)
+    assert sorted(rows_of(first)) == sorted(rows_of(second))
+    assert sorted(os.listdir(table)) == ["version=1", "version=2"]
