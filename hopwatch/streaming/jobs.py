@@ -163,10 +163,13 @@ def device_table_writer(log_path: str, preview_rows: int = 10):
     latest-per-key gives the current table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Two actions on the batch: keep it rather than recompute the state step.
+        batch = batch.persist()
         latest = M.latest_per_key(batch, "ip", "seq", ["ip", "seq", *DEVICE_COLUMNS[1:]])
         latest.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
         if preview_rows:
             batch.select("seq", *DEVICE_COLUMNS).show(preview_rows, truncate=False)
+        batch.unpersist()
     return write
 
 
