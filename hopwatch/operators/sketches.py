@@ -26,11 +26,18 @@ def signal_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def distinct_devices_by_hour(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC hour of producer time: approximate distinct devices (HyperLogLog++)."""
+def distinct_devices_by_hour(readings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC hour of producer time: approximate distinct devices.
+
+    A HyperLogLog sketch per hour (``2^lg_config_k`` slots, about 0.8%
+    standard error at 14), built partially in every task and mergeable, so
+    hourly sketches can be rolled up to days later.  Small counts are kept as
+    exact hash coupons, so quiet hours are counted without register clashes.
+    """
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
     return (readings.groupBy(hour.alias("hour"))
-            .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("devices")))
+            .agg(F.hll_sketch_agg("ip", lg_config_k).alias("_sketch"))
+            .select("hour", F.hll_sketch_estimate("_sketch").cast("double").alias("devices")))
 
 
 def heavy_hitters(readings: DataFrame, min_share: float = 0.01, max_items: int = 10000) -> DataFrame:
