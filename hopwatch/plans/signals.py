@@ -50,22 +50,19 @@ def device_health_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_reading_messages(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Validate messages; write accepted readings and a quarantine table.
+    """Validate messages; write accepted readings and a quarantine table in one pass.
 
-    Accepted rows go to ``<out>/accepted``, rejects with their reason to
-    ``<out>/quarantine``.  Returns both read back, so accepted plus rejected
-    rows equal the input.
+    The parsed messages are written once, partitioned by outcome: accepted
+    readings land in ``<out>/outcome=accepted`` and rejects, with the raw
+    message and reason, in ``<out>/outcome=quarantine``.  Returns both read
+    back, so accepted plus rejected rows equal the input.
     """
     out_dir = out_dir or run_folder(spark, "parsed-messages")
     parsed = parsed_messages(spark, data_dir).select(*PARSED_COLUMNS, "value", "sent_at")
-    R.accepted(parsed).write.mode("errorifexists").parquet(f"{out_dir}/accepted")
-    R.rejected(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    good = spark.read.parquet(f"{out_dir}/accepted").withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine")
-    for c, t in [(c, "string") for c in READING_COLUMNS[:8]] + [
-            ("level", "int"), ("signal_strength", "float"), ("signal_noise", "float")]:
-        bad = bad.withColumn(c, F.lit(None).cast(t))
-    return good.select(*PARSED_COLUMNS).unionByName(bad.select(*PARSED_COLUMNS))
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").mode(
+        "errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*PARSED_COLUMNS)
 
 
 def rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
