@@ -5,7 +5,6 @@ from collections import defaultdict, deque
 import pytest
 
 from hopwatch.operators import graph as GR
-from hopwatch.operators import topology as TP
 from hopwatch.plans import graphs as GP
 from hopwatch.plans import topology as TPP
 from hopwatch.sources import read_table

@@ -1,7 +1,5 @@
 import pytest
-from pyspark.sql import functions as F
 
-from hopwatch.operators import health as H
 from hopwatch.operators import readings as R
 from hopwatch.plans import signals as S
 from hopwatch.plans.sql import reference_sql
