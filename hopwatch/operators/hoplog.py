@@ -27,14 +27,15 @@ def split_lines(hop_log: DataFrame) -> DataFrame:
     """Add ``fields`` (stripped) and ``malformed``; copies of a line count once.
 
     A line is malformed when it has fewer than eleven fields (blank lines
-    included); header lines (second field ``level``) are marked separately.
+    included); header lines (second field exactly ``level``, before
+    stripping) are marked separately.
     """
     parts = split_keep_empty("line")
     stripped = F.transform(parts, lambda p: strip_ws(p))
     return (hop_log.dropDuplicates(["log_file", "line_no"])
             .withColumn("fields", stripped)
             .withColumn("malformed", F.coalesce(F.size(parts), F.lit(0)) < HOP_FIELDS)
-            .withColumn("header", ~F.col("malformed") & (field(F.col("fields"), 1) == "level")))
+            .withColumn("header", ~F.col("malformed") & (field(parts, 1) == "level")))
 
 
 def usable(lines: DataFrame) -> DataFrame:

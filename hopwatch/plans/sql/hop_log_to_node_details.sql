@@ -2,10 +2,11 @@
 WITH hop_lines AS (
     SELECT DISTINCT log_file, line_no, line FROM hop_log
 ), fields AS (
-    SELECT log_file, line_no, list_transform(string_split(line, '|'), lambda x: trim(x, ' ' || chr(9) || chr(13) || chr(10))) AS f
+    SELECT log_file, line_no, list_transform(string_split(line, '|'), lambda x: trim(x, ' ' || chr(9) || chr(13) || chr(10))) AS f,
+        string_split(line, '|')[2] AS raw_level
     FROM hop_lines WHERE len(string_split(line, '|')) >= 11
 ), usable AS (
-    SELECT * FROM fields WHERE f[2] <> 'level'
+    SELECT * FROM fields WHERE raw_level <> 'level'
 ), typed AS (
     SELECT f, CAST(f[2] AS INTEGER) AS level FROM usable
     WHERE regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
