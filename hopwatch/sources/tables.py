@@ -17,7 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     already has many splits and is left as it is.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer (Spark Connect) read as stored.
+        return df
+    return df.repartition(cores) if splits < cores else df
