@@ -42,15 +42,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     shared folder, because executors may be lost and must find the data again.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (Spark Connect) rely on the setting alone.
+        context = None
     if not root:
-        master = spark.sparkContext.master or ""
+        master = (context.master if context is not None else "") or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder (for example on HDFS or an object store)")
         root = tempfile.mkdtemp(prefix="hopwatch-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
