@@ -90,3 +90,21 @@ def test_topology_reload_is_idempotent_and_append_only(spark, odd_dir):
     second = TPP.load_topology(spark, odd_dir, table)
     assert sorted(rows_of(first)) == sorted(rows_of(second))
     assert sorted(os.listdir(table)) == ["version=1", "version=2"]
+
+
+def test_hop_log_file_round_trip(spark, odd_dir):
+    from hopwatch.functions import field, split_keep_empty
+    from hopwatch.plans import traces as TRP
+    path = os.path.join(fresh("hop-log-"), "log")
+    hops = TRP.trace_to_hop_log(spark, odd_dir, path)
+    TRP.trace_to_hop_log(spark, odd_dir, path)
+    text = spark.read.text(path)
+    assert text.filter(F.col("value") == HOP_LOG_HEADER).count() == 1
+    parts = split_keep_empty("value")
+    back = read_lines(spark, path, HOP_LOG_HEADER).select(
+        field(parts, 0).cast("long").alias("trace_id"), field(parts, 1).cast("int").alias("level"),
+        *[field(parts, i).alias(c) for i, c in enumerate(
+            ["ip", "response_time", "country", "region", "city", "longitude", "latitude", "isp", "org"], 2)])
+    want = sorted(rows_of(hops))
+    got = sorted(rows_of(back))
+    assert got == sorted(want + want)
