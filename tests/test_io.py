@@ -108,3 +108,12 @@ def test_hop_log_file_round_trip(spark, odd_dir):
     want = sorted(rows_of(hops))
     got = sorted(rows_of(back))
     assert got == sorted(want + want)
+
+
+def test_route_file_holds_the_routes(spark, odd_dir):
+    from hopwatch.plans import traces as TRP
+    folder = os.path.join(fresh("route-file-"), "out")
+    routes = TRP.hop_log_to_routes(spark, odd_dir, folder)
+    lines = [r.value for r in spark.read.text(f"{folder}/text").collect()]
+    assert sorted(lines) == sorted(r.route for r in routes.collect())
+    assert spark.read.parquet(f"{folder}/malformed_lines").count() >= 0
