@@ -42,3 +42,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(reports.levels_below(spark, small_dir))
     assert "ReadSchema: struct<level:int>" in text
     assert "PushedFilters: [IsNotNull(level), LessThan(level,30)]" in text
+
+
+@pytest.mark.parametrize("name", ["rolling_signals", "health_episodes", "route_flaps",
+                                  "hop_log_to_routes", "geo_answer_changes", "current_device_health"])
+def test_no_single_partition_step(spark, small_dir, name):
+    df = BATCH_JOBS[name](spark, small_dir)
+    df.collect()
+    assert "SinglePartition" not in plan_text(df)
