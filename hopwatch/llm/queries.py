@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopwatch.config import table_path
+from hopwatch.config import run_folder, table_path
+from hopwatch.llm.decontaminate import find_leaks
+from hopwatch.llm.licenses import scan_licenses
 from hopwatch.llm.mixing import mix_sources
 from hopwatch.llm.text import staged, word_count
+from hopwatch.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +25,22 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC archives and list the records read back from them."""
+    path = run_folder(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), path)
+    records = read_archives(spark, path)
+    return records.select(F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").try_cast("long").alias("refers_to"), "intact")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or with other values."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the sentences that show them."""
+    return scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
