@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwatch.config import materialize
+from hopwatch.llm.text import staged
 
 WINDOW = 5
 #: A window counts only with this many words that are no placeholders.
@@ -64,12 +65,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8, id_c
     plain words, such as those of under five words, are never found.  Rows that
     share an id count as one document or item.
     """
-    items = materialize(items.select(F.col(item_col).alias("id"), marked_words(F.col(item_text_col)).alias("words"))
-                        .withColumn("codes", template(F.col("words"))))
+    items = staged(items.select(F.col(item_col).alias("id"), marked_words(F.col(item_text_col)).alias("words"))
+                   .withColumn("codes", template(F.col("words"))), "benchmark-words")
     plain = F.size(F.filter(F.slice("codes", F.col("pos") + 1, WINDOW), lambda c: c >= 0))
-    wanted = materialize(_windows(items).join(items.drop("words"), "id")
-                         .filter(plain >= LEAST_PLAIN)
-                         .select(F.col("id").alias("item"), F.col("pos").alias("item_pos"), "hash"))
+    # A written table has a known size: Spark sends a small one to all tasks and moves no windows.
+    wanted = staged(_windows(items).join(items.drop("words"), "id")
+                    .filter(plain >= LEAST_PLAIN)
+                    .select(F.col("id").alias("item"), F.col("pos").alias("item_pos"), "hash"), "benchmark-windows")
     totals = wanted.groupBy("item").agg(F.countDistinct("hash").alias("windows"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = (_windows(texts.select("id", template(marked_words(F.col("text"))).alias("codes")))
