@@ -1,0 +1,46 @@
+"""Connected components of an undirected graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hopwatch.config import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (the smallest node reachable) for every node with a link.
+
+    ``links`` has two columns of ids, in any order.  Two steps alternate until
+    nothing changes: each node's larger neighbours move to its smallest
+    neighbour, then its smaller ones do.  Every graph ends as stars around the
+    smallest nodes, in few rounds also for long chains.  No step gathers a
+    node's neighbours: they meet only in a minimum and in a join.
+    """
+    a, b = links.columns
+    edges = materialize(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                        .filter("u <> v").distinct())
+    size, total = _state(edges)
+    while size:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
+        large = (both.filter("v > u").join(least, "u")
+                 .select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
+        small_least = large.groupBy("u").agg(F.min("v").alias("least"))
+        small = (large.join(small_least, "u")
+                 .select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("least").alias("v")),
+                                           F.struct("u", F.col("least").alias("v")))).alias("e"))
+                 .select("e.*").filter("u <> v").distinct())
+        edges = materialize(small)
+        state = _state(edges)
+        if state == (size, total):
+            break
+        size, total = state
+    found = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return found.union(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Changes whenever a round changes the edges: the count, and a sum over the edges."""
+    mixed = F.xxhash64("u", "v").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(mixed)).first())

@@ -26,7 +26,9 @@ def words(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
-    return F.translate(text, UPPER, LOWER)
+    # Text of single-byte characters takes the faster way.
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
