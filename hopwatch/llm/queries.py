@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from hopwatch.config import run_folder, table_path
 from hopwatch.llm.decontaminate import find_leaks
+from hopwatch.llm.embedding_dedup import near_vectors
 from hopwatch.llm.licenses import scan_licenses
+from hopwatch.llm.line_dedup import remove_shared_lines
+from hopwatch.llm.minhash_dedup import near_duplicates
 from hopwatch.llm.mixing import mix_sources
+from hopwatch.llm.quality import fit_for_training, score_quality
+from hopwatch.llm.secret_scan import find_secrets
+from hopwatch.llm.suffix_dedup import remove_repeats
 from hopwatch.llm.text import staged, word_count
 from hopwatch.llm.warc import read_archives, write_archives
 
@@ -44,3 +50,49 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, with the sentences that show them."""
     return scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets per document, as counts, as a digest of the known forms and as a list of spans."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_shared_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, and whether a training corpus should take it."""
+    scored = score_quality(_table(spark, data_dir, "documents"), fit_for_training(_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", "score", "accepted")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur twice."""
+    cut = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    sizes = F.transform("removed", lambda s: (s["end"] - s["start"]).cast("long"))
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                      F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
