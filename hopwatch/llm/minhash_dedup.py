@@ -8,7 +8,8 @@ Documents as similar as 0.8 stay within it but for about one pair in 10,000.
 
 Pairs are then confirmed on the full shingle sets.  Exact copies count as one
 document throughout, and no key emits all pairs of its documents: they are
-compared with two of them first, and afterwards only across components.
+compared with two of them first.  What that leaves apart is compared in blocks,
+where a task holds the sets and returns links only.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwatch.llm.components import connected_components
+from hopwatch.llm.groups import whole_groups
 from hopwatch.llm.text import ascii_lower, staged, words
 
 PLACES = 64
 MOST_ERRORS = 25
 #: With 13 chunks, 25 errors leave one chunk with a single error at most.
 CHUNKS = np.array_split(np.arange(PLACES), MOST_ERRORS // 2 + 1)
+#: Documents that a task compares with as many others at a time.
+BLOCK = 500
 #: Words handled at a time, which bounds a task's memory.
 SLICE_WORDS = 1 << 20
 
@@ -152,10 +156,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     other and all of them are kept or none.  The ids are whole numbers; a row
     without one is kept only if no row with an id is linked to it.
     """
-    hashed = docs.select(F.col(id_col).cast("long").alias("id"),
-                         F.transform(words(ascii_lower(F.col(text_col))), lambda w: F.xxhash64(w)).alias("words"))
-    rows = staged(hashed.mapInArrow(_summaries(shingle_words),
-                                    "id long, n_shingles long, digest binary, signature binary"), "signatures")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = staged(_hashed(texts).mapInArrow(_summaries(shingle_words),
+                                            "id long, n_shingles long, digest binary, signature binary"), "signatures")
     # Documents with one set are one node, named by the smallest id.
     nodes = staged(rows.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("node"))
                    .filter("node is not null"), "nodes")
@@ -164,24 +167,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     keys = signed.mapInArrow(_index_keys, "key long, node long")
     ends = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = staged(keys.join(ends, "key"), "shared-keys")
+    # By sort-merge join at every size, so that what is moved grows evenly with the input.
+    meeting = shared.select(F.col("node").alias("id")).distinct().hint("merge")
+    sets = staged(_hashed(texts.join(meeting, "id", "left_semi"))
+                  .mapInArrow(_sets(shingle_words), "node long, shingles binary"), "shingle-sets")
+
+    def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        return (pairs.join(table.select(F.col("node").alias("a"), F.col(column).alias("one")), "a")
+                .join(table.select(F.col("node").alias("b"), F.col(column).alias("two")), "b")
+                .select("a", "b", "one", "two"))
+
     first = (shared.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
                                              F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("p"))
              .select("p.*").filter("a < b").distinct())
-    links = _confirm(first, signed, docs, hashed, shingle_words, percent)
+    near = staged(both(first, signed, "signature").mapInArrow(_near, "a long, b long"), "near-pairs")
+    links = both(near, sets, "shingles").mapInArrow(_confirmed(percent), "a long, b long")
     found = staged(connected_components(links), "first-components")
-    # What is left: pairs under one key in different components.
-    placed = (shared.join(found, "node", "left")
-              .select("key", "node", F.coalesce("component", "node").alias("component")))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = staged(placed.join(mixed.filter("low < high").select("key"), "key"), "open-keys")
-    parts = open_keys.select("key", "component").distinct()
-    across = (parts.join(parts.select("key", F.col("component").alias("other")), "key").filter("component < other"))
-    rest = (across.join(open_keys.withColumnRenamed("node", "a"), ["key", "component"])
-            .join(open_keys.select("key", F.col("component").alias("other"), F.col("node").alias("b")), ["key", "other"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    more = _confirm(rest, signed, docs, hashed, shingle_words, percent)
-    joined = found if more.isEmpty() else connected_components(found.union(more))
+    joined = connected_components(found.union(_links_across(shared, found, sets, percent)))
     placed = nodes.join(joined, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "id")
     return (rows.select("id", "n_shingles", "digest").join(placed, "digest", "left")
@@ -189,15 +191,64 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     F.col("id").eqNullSafe(component).alias("kept")))
 
 
-def _confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, hashed: DataFrame, size: int,
-             percent: int) -> DataFrame:
-    """The pairs that are near by signature and linked by their full sets."""
-    near = staged(pairs.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("one")), "a")
-                  .join(signed.select(F.col("node").alias("b"), F.col("signature").alias("two")), "b")
-                  .select("a", "b", "one", "two").mapInArrow(_near, "a long, b long"), "near-pairs")
-    needed = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    sets = staged(hashed.join(needed, "id", "left_semi").mapInArrow(_sets(size), "node long, shingles binary"),
-                  "shingle-sets")
-    return staged(near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b")
-                  .select("a", "b", "one", "two").mapInArrow(_confirmed(percent), "a long, b long"), "links")
+def _hashed(texts: DataFrame) -> DataFrame:
+    return texts.select("id", F.transform(words(ascii_lower(F.col("text"))), lambda w: F.xxhash64(w)).alias("words"))
+
+
+def _links_across(shared: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components that have a key in common, one per document and component.
+
+    Components that meet under some key form a cluster.  Its documents outside the
+    largest component are compared with all others, in blocks of ``BLOCK``.
+    """
+    placed = (shared.select("key", "node").join(found, "node", "left")
+              .select("key", "node", F.coalesce("component", "node").alias("component")))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    edges = (placed.join(open_keys.filter("low < high"), "key").select("low", "component").distinct())
+    clusters = connected_components(edges).select(F.col("node").alias("component"),
+                                                  F.col("component").alias("cluster"))
+    members = staged(placed.select("node", "component").distinct().join(clusters, "component"), "cluster-members")
+    sizes = (members.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+             .groupBy("cluster").agg(F.sum("n").alias("n"), F.max_by("component", "n").alias("largest"))
+             .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return staged(
+        members.join(sizes, "cluster")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64("cluster", low, high).alias("group"), "node", "component", "block",
+                (low == high).alias("within"), (F.col("component") != F.col("largest")).alias("small"))
+        .join(sets, "node").select("group", "node", "component", "block", "within", "small", "shingles")
+        .repartition("group").sortWithinPartitions("group")
+        .mapInArrow(_compared(percent), "a long, b long"), "links-across")
+
+
+def _compared(percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "group", 2 * BLOCK):
+            group, node, component, block, within, small = (rows[k].to_numpy() for k in range(6))
+            starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+            shingles = rows["shingles"].combine_chunks()
+            a, b = [], []
+            for start, end in zip(starts, np.r_[starts[1:], len(group)], strict=True):
+                own = slice(start, end)
+                if not small[own].any():
+                    continue
+                sets = [np.frombuffer(shingles[k].as_buffer(), np.uint64) for k in range(start, end)]
+                sizes = np.array([len(x) for x in sets])
+                codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+                firsts = np.cumsum(np.r_[0, sizes[:-1]])
+                held = np.zeros(codes.max() + 1, np.int32)
+                for k in np.flatnonzero(small[own]):
+                    mine = codes[firsts[k]:firsts[k] + sizes[k]]
+                    held[mine] = 1
+                    both = np.add.reduceat(held[codes], firsts)
+                    held[mine] = 0
+                    linked = (100 * both >= percent * (sizes + sizes[k] - both)) & (component[own] != component[start + k])
+                    linked &= within[own] | (block[own] != block[start + k])
+                    places = np.flatnonzero(linked)
+                    places = places[np.unique(component[own][places], return_index=True)[1]]
+                    a += [node[start + k]] * len(places)
+                    b += node[own][places].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    return run
