@@ -15,7 +15,7 @@ other in full and otherwise looks at branching bytes only.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -122,57 +122,82 @@ def deep_shallow_order(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return order
 
 
-def _matched(rows: np.ndarray, lengths: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """How many bytes rows ``i`` and ``j`` have in common at their start."""
-    out = np.empty(len(i), np.int64)
-    for at in range(0, len(i), 1 << 14):
-        part = slice(at, at + (1 << 14))
-        differ = rows[i[part]] != rows[j[part]]
-        out[part] = np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])
-    return np.minimum(out, np.minimum(lengths[i], lengths[j]))
-
-
-def _furthest(groups: np.ndarray, rows: np.ndarray, lengths: np.ndarray, others: np.ndarray,
-              other_lengths: np.ndarray, other_most: Callable[[], np.ndarray], length: int) -> np.ndarray:
-    """Per row the longest match with a row whose other side completes a repeat of ``length``.
-
-    -1 where ``MOST_STEPS`` neighbours left it open.
+class _Side:
+    """One side of all anchors: its bytes, their order, and the matches of neighbours in it."""
+
+    def __init__(self, texts: list[bytes], width: int, groups: np.ndarray):
+        self.rows = np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(-1, width)
+        self.lengths = np.array([len(t) for t in texts])
+        self.order = deep_shallow_order(self.rows, groups)
+        one, two = self.order[1:], self.order[:-1]
+        self.near = np.where(groups[one] == groups[two], self.matched(one, two), -1)
+        self.most = np.zeros(len(texts), np.int64)
+        np.maximum.at(self.most, one, self.near)
+        np.maximum.at(self.most, two, self.near)
+
+    def matched(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """How many bytes anchors ``i`` and ``j`` have in common on this side."""
+        out = np.empty(len(i), np.int64)
+        for at in range(0, len(i), 1 << 14):
+            part = slice(at, at + (1 << 14))
+            differ = self.rows[i[part]] != self.rows[j[part]]
+            out[part] = np.where(differ.any(axis=1), differ.argmax(axis=1), self.rows.shape[1])
+        return np.minimum(out, np.minimum(self.lengths[i], self.lengths[j]))
+
+    def neighbours(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs of ``wanted`` anchors and others, from near to far, both ways.
+
+        Yields anchors, partners, their match on this side, and a mask to clear
+        for anchors that need no more.  What is left after ``MOST_STEPS`` comes
+        last, without partners.
+        """
+        for step in (1, -1):
+            lined, near = self.order[::step], self.near[::step]
+            place = np.flatnonzero(wanted[lined])
+            place = place[place > 0]
+            match, distance = near[place - 1], 1
+            while len(place) and distance <= MOST_STEPS:
+                going = match >= 0
+                place, match = place[going], match[going]
+                more = np.ones(len(place), bool)
+                yield lined[place], lined[place - distance], match, more
+                distance += 1
+                more &= place >= distance
+                place, match = place[more], match[more]
+                match = np.minimum(match, near[place - distance])
+            if len(place):
+                yield lined[place], lined[:0], match, match >= 0
+
+
+def _reach(side: _Side, other: _Side, length: int) -> np.ndarray:
+    """Per anchor the longest match on ``side`` that ``other`` completes to ``length``.
+
+    The neighbours on ``side`` come first: the nearest that completes it is the
+    best.  Where many do not, as around a short common passage, those on the other
+    side are few.  -1 where neither way ends within ``MOST_STEPS``.
     """
-    order = deep_shallow_order(rows, groups)
-    best, limit = np.zeros(len(rows), np.int64), other_most()
-    for step in (1, -1):
-        lined = order[::step]
-        near = np.where(groups[lined[1:]] == groups[lined[:-1]],
-                        _matched(rows, lengths, lined[1:], lined[:-1]), -1)
-        place, distance = np.arange(1, len(lined)), 1
-        match = near.copy()
-        while len(place):
-            if distance > MOST_STEPS:
-                best[lined[place]] = len(groups) * length  # larger than any match, so that it stays
-                break
-            row = lined[place]
-            # Further on the match only gets shorter: stop where no row can complete it or do better.
-            going = (match >= 0) & (match + limit[row] >= length) & (match > best[row])
-            place, match, row = place[going], match[going], row[going]
-            partner = lined[place - distance]
-            full = match + _matched(others, other_lengths, row, partner) >= length
-            best[row[full]] = match[full]
-            place, match = place[~full], match[~full]
-            distance += 1
-            inside = place >= distance
-            place, match = place[inside], match[inside]
-            match = np.minimum(match, near[place - distance])
-    return np.where(best > rows.shape[1], -1, best)
-
-
-def _nearest_match(groups: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    order, best = deep_shallow_order(rows, groups), np.zeros(len(rows), np.int64)
-    same = groups[order[1:]] == groups[order[:-1]]
-    one, two = order[1:][same], order[:-1][same]
-    near = _matched(rows, lengths, one, two)
-    np.maximum.at(best, one, near)
-    np.maximum.at(best, two, near)
-    return best
+    best = np.zeros(len(side.most), np.int64)
+    left_open = np.zeros(len(best), bool)
+    for anchor, partner, match, more in side.neighbours(side.most + other.most >= length):
+        if not len(partner):
+            left_open[anchor[match + other.most[anchor] >= length]] = True
+            continue
+        more &= (match + other.most[anchor] >= length) & (match > best[anchor])
+        at = np.flatnonzero(more)
+        full = match[at] + other.matched(anchor[at], partner[at]) >= length
+        best[anchor[at[full]]] = match[at[full]]
+        more[at[full]] = False
+    still_open = np.zeros(len(best), bool)
+    for anchor, partner, match, more in other.neighbours(left_open):
+        if not len(partner):
+            still_open[anchor[match + side.most[anchor] >= length]] = True
+            continue
+        more &= match + side.most[anchor] >= length
+        at = np.flatnonzero(more)
+        here = side.matched(anchor[at], partner[at])
+        full = match[at] + here >= length
+        best[anchor[at[full]]] = np.maximum(best[anchor[at[full]]], here[full])
+    return np.where(still_open, -1, best)
 
 
 def repeated_reach(groups: np.ndarray, before: list[bytes], after: list[bytes],
@@ -182,15 +207,8 @@ def repeated_reach(groups: np.ndarray, before: list[bytes], after: list[bytes],
     ``before`` is reversed.  Counts matches with others of the group that are
     ``length`` bytes or longer altogether.
     """
-    def padded(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-        return (np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(-1, width),
-                np.array([len(t) for t in texts]))
-    back, back_sizes = padded(before, length - GRAM)
-    forth, forth_sizes = padded(after, length)
-    most_back = _nearest_match(groups, back, back_sizes)
-    most_forth = _nearest_match(groups, forth, forth_sizes)
-    return (_furthest(groups, back, back_sizes, forth, forth_sizes, lambda: most_forth, length),
-            _furthest(groups, forth, forth_sizes, back, back_sizes, lambda: most_back, length))
+    back, forth = _Side(before, length - GRAM, groups), _Side(after, length, groups)
+    return _reach(back, forth, length), _reach(forth, back, length)
 
 
 def _surroundings(text: bytes, place: int, length: int) -> tuple[bytes, bytes]:
@@ -200,7 +218,7 @@ def _surroundings(text: bytes, place: int, length: int) -> tuple[bytes, bytes]:
 def _anchored(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, keys, around = [], [], [], []
+            rows, places, keys, around, behind, ahead = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 text = text.as_py()
                 found = anchors(text, length)
@@ -210,11 +228,13 @@ def _anchored(length: int):
                     keys.append(xxhash.xxh3_64_intdigest(text[at:at + GRAM]))
                     before = max(0, at - length + GRAM)
                     around.append(xxhash.xxh3_64_intdigest(text[before:at + length], seed=at - before))
+                    behind.append(xxhash.xxh3_64_intdigest(text[max(0, at - length // 2):at]))
+                    ahead.append(xxhash.xxh3_64_intdigest(text[at:at + length // 2]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(places).astype(np.int32)),
-                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (keys, around))],
-                    ["row", "place", "key", "around"])
+                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (keys, around, behind, ahead))],
+                    ["row", "place", "key", "around", "behind", "ahead"])
     return run
 
 
@@ -289,10 +309,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     row = F.xxhash64(F.struct(*docs.columns))
     texts = docs.select(row.alias("row"), text.alias("text")).filter(F.octet_length("text") >= length)
-    found = staged(texts.mapInArrow(_anchored(length), "row long, place int, key long, around long"), "anchors")
-    twice = found.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    seen = staged(found.join(twice, "key").groupBy("key", "around")
-                  .agg(F.count("*").alias("copies"), F.min("row").alias("row")), "surroundings")
+    found = staged(texts.mapInArrow(_anchored(length), "row long, place int, key long, around long, behind long, ahead long"), "anchors")
+    seen = found.groupBy("key", "around", "behind", "ahead").agg(F.count("*").alias("copies"), F.min("row").alias("row"))
+    # Of a repeat around an anchor, half the length or more lies on one side: others can't have one.
+    halves = staged(seen, "surroundings")
+    for half in ("behind", "ahead"):
+        again = halves.groupBy("key", half).agg(F.count("*").alias(f"n_{half}")).filter(f"n_{half} > 1")
+        seen = (halves if half == "behind" else seen).join(again, ["key", half], "left")
+    seen = staged(seen.filter("copies > 1 or n_behind > 1 or n_ahead > 1").select("key", "around", "copies", "row"),
+                  "likely-surroundings")
     # Equal surroundings are repeated as far as they go. The others are compared once each.
     one_each = (found.join(seen.drop("copies"), ["key", "around", "row"])
                 .groupBy("row", "key", "around").agg(F.min("place").alias("place"))
