@@ -323,7 +323,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
                 .groupBy("row", "key", "around").agg(F.min("place").alias("place"))
                 .groupBy("row").agg(F.collect_list(F.struct("key", "around", "place")).alias("wanted")))
     crowds = staged(seen.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "anchor-groups")
-    around = staged(texts.dropDuplicates(["row"]).join(one_each, "row").select("text", "wanted")
+    # By sort-merge join at every size, so that what is moved grows evenly with the input.
+    around = staged(texts.dropDuplicates(["row"]).join(one_each.hint("merge"), "row").select("text", "wanted")
                     .mapInArrow(_fetched(length), "key long, around long, before binary, after binary")
                     .join(crowds, "key"), "surrounding-bytes")
     schema = "key long, around long, back int, forth int"
@@ -347,7 +348,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
              .withColumn("end", F.col("place") + F.when(whole, length).otherwise(F.col("forth")))
              .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     removed = staged(spans.mapInArrow(_merged, "row long, removed array<struct<start:int,end:int>>"), "removed-spans")
-    out = (docs.withColumn("_row", row).join(removed.withColumnRenamed("row", "_row"), "_row", "left").drop("_row"))
+    out = (docs.withColumn("_row", row).join(removed.withColumnRenamed("row", "_row").hint("merge"), "_row", "left").drop("_row"))
     size = F.octet_length(text)
     ends = F.transform("removed", lambda s: F.struct(s["start"], F.least(s["end"], size).alias("end")))
     out = out.withColumn("removed", F.coalesce(ends, F.array().cast("array<struct<start:int,end:int>>")))
