@@ -120,7 +120,8 @@ def remove_shared_lines(docs: DataFrame, least_words: int = 5, id_col: str = "do
               .select("id", F.explode("places").alias("place")))
     removed = staged(places.groupBy("id").agg(F.collect_set("place").alias("places")), "removed-lines")
     kept = F.array_join(F.filter(raw, lambda x, i: ~F.array_contains("_places", i)), "\n")
-    return (docs.join(removed.select(F.col("id").alias("_id"), F.col("places").alias("_places")),
+    # By sort-merge join at every size, so that what is moved grows evenly with the input.
+    return (docs.join(removed.select(F.col("id").alias("_id"), F.col("places").alias("_places")).hint("merge"),
                       F.col(id_col) == F.col("_id"), "left")
             .withColumn("n_lines", F.coalesce(F.size(raw), F.lit(0)))
             .withColumn("n_removed", F.coalesce(F.size("_places"), F.lit(0)))
