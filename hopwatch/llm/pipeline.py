@@ -34,7 +34,7 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    return _without(docs, near_duplicates(docs).filter("not kept"), "merge")
 
 
 def keep_clear_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +49,10 @@ def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mixed.select(*docs.columns, F.explode(copies).alias("copy"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame, *join_hints: str) -> DataFrame:
     ids = staged(dropped.select("doc_id").filter("doc_id is not null").distinct(), "dropped-documents")
+    for hint in join_hints:
+        ids = ids.hint(hint)
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -57,6 +57,13 @@ def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
+def _known(text: Column, place: int, kind: str, pattern: str, group: int, least: int) -> Column:
+    """Spans of the known form at ``place``."""
+    long_enough = F.filter(_spans(text, pattern, group), lambda s: F.length(s["value"]) >= least)
+    return F.transform(long_enough, lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("form"),
+                                                       s["end"].alias("end")))
+
+
 def _surprise(value: Column, alphabet: str) -> Column:
     """-ln of a bound on the chance that ordinary writing is as even; 0 if a test fails."""
     size, n = len(alphabet), F.length(value).cast("double")
@@ -124,10 +131,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
     random ones.  A null text is empty.  Repeated rows are scanned each.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    known = [F.transform(F.filter(_spans(text, pattern, group), lambda s, least=least: F.length(s["value"]) >= least),
-                         lambda s, place=place: F.struct(s["start"].alias("start"), F.lit(place).alias("form"),
-                                                         s["end"].alias("end")))
-             for place, (_, pattern, group, least) in enumerate(FORMS)]
+    known = [_known(text, place, *form) for place, form in enumerate(FORMS)]
     scanned = staged(docs.select(F.col(id_col), F.concat(*known).alias("known"), _tested(text).alias("tested")),
                      "secret-scan")
     limits = _limits(scanned.select(F.explode("tested").alias("t")).select("t.*"), false_share)
