@@ -114,3 +114,13 @@ def float_text(c: str | Column) -> Column:
                 .when(~finite, v.cast("string"))
                 .otherwise(_let(F.upper(_shortest_scientific(v)), signed)))
     return _let(col_(c).cast("float"), render)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object with nothing after it; false for null.
+
+    Spark's JSON functions stop reading at the closing brace.  Within brackets,
+    anything that follows is an error or another element.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))

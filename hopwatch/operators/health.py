@@ -9,7 +9,7 @@ alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopwatch.functions import float32_mean, flag_unhealthy
@@ -17,66 +17,69 @@ from hopwatch.operators.ordered import (BUCKET, previous_in_order, running_sum_i
                                         with_order_buckets)
 
 MIN_SEQ = -(2 ** 63)
+#: The range number of readings that a device had before all others.
+BEFORE_ALL = -(2 ** 62)
 
 
 def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame | None = None,
-                    idle_gap_seconds: float | None = None, time_col: str = "sent_at",
-                    strength_below: float = 25.0, noise_above: float = 65.0,
-                    buckets: int | None = None,
-                    bounds: tuple[int, int] | None = None) -> DataFrame:
+                    history: DataFrame | None = None, idle_gap_seconds: float | None = None,
+                    time_col: str = "sent_at", strength_below: float = 25.0, noise_above: float = 65.0,
+                    buckets: int | None = None, bounds: tuple[int, int] | None = None,
+                    previous: bool = False, keep_history: bool = False) -> DataFrame:
     """Per reading: the device's last ``window`` signals, their means and the flag.
 
     ``readings`` needs ``ip``, ``seq``, ``signal_strength`` and ``signal_noise``;
     other columns pass through.  Adds ``strengths``, ``noises`` (oldest first),
     ``avg_strength``, ``avg_noise`` and ``health_status``.
 
-    ``seeds`` (``ip``, ``signal_strength``, ``signal_noise``) gives a device one
-    earlier reading that fills a place in its window.  With
-    ``idle_gap_seconds``, a reading sent more than that long after the
-    device's previous reading starts a fresh history.
+    ``previous`` adds ``previous_status``, the flag of the device's reading
+    before (null for its first one; idle gaps don't count there), from a window
+    longer by one reading.  ``keep_history`` adds ``history``, the readings that
+    a later call needs to go on from this one: it takes them, one row per
+    device, as ``history`` (``ip``, ``history``).  ``seeds`` (``ip``,
+    ``signal_strength``, ``signal_noise``) gives a device one earlier reading
+    that fills a place in its window.  With ``idle_gap_seconds``, a reading sent
+    more than that long after the device's previous reading starts a fresh
+    history.
 
     Each device's readings are split into seq ranges (see
     :mod:`hopwatch.operators.ordered`), so a device that sends a large share of
-    all readings is still spread over many tasks.  The window inside a range
-    and the tail of each range come from the same window column, so the
-    input is shuffled once; the carry between ranges is a small table with
-    one row per device and range.  ``bounds`` (lowest and highest seq) saves
-    a pass over the readings.
+    all readings is still spread over many tasks.  The carry between ranges has
+    one row per device and range.  ``bounds`` (lowest and highest seq) saves a
+    pass over the readings.
     """
     ts = F.col(time_col) if idle_gap_seconds is not None else F.lit(None).cast("timestamp")
     elem = F.struct(F.col("seq").alias("seq"),
                     F.col("signal_strength").cast("float").alias("s"),
                     F.col("signal_noise").cast("float").alias("n"),
                     ts.alias("ts"))
+    if seeds is not None:
+        seed = F.struct(F.lit(MIN_SEQ).cast("long").alias("seq"), F.col("signal_strength").cast("float").alias("s"),
+                        F.col("signal_noise").cast("float").alias("n"), F.lit(None).cast("timestamp").alias("ts"))
+        history = seeds.select("ip", F.array(seed).alias("history"))
+    reach = window + 1 if previous or keep_history else window
+
+    def last(readings_col: Column, count: int) -> Column:
+        return F.slice(readings_col, F.greatest(F.size(readings_col) - (count - 1), F.lit(1)), max(count, 0))
+
     staged = with_order_buckets(readings, F.col("seq"), buckets, bounds).withColumn("_e", elem)
     ordered = Window.partitionBy("ip", BUCKET).orderBy("seq")
-    staged = staged.withColumn("_win", F.collect_list("_e").over(ordered.rowsBetween(1 - window, 0)))
-    empty = F.slice(F.col("_win"), 1, 0)
-    if window > 1:
+    staged = staged.withColumn("_win", F.collect_list("_e").over(ordered.rowsBetween(1 - reach, 0)))
+    every = F.col("_win")
+    if reach > 1:
         # The last row's window holds the last readings of its range.
-        last_win = F.max_by("_win", "seq")
-        tails = (staged.groupBy("ip", BUCKET).agg(last_win.alias("_last"))
-                 .select("ip", BUCKET, F.slice("_last", F.greatest(
-                     F.size("_last") - (window - 2), F.lit(1)), window - 1).alias("_tail")))
-        if seeds is not None:
-            seed_elem = F.struct(F.lit(MIN_SEQ).cast("long").alias("seq"),
-                                 F.col("signal_strength").cast("float").alias("s"),
-                                 F.col("signal_noise").cast("float").alias("n"),
-                                 F.lit(None).cast("timestamp").alias("ts"))
-            seed_rows = seeds.select("ip", F.lit(-(2 ** 62)).cast("long").alias(BUCKET),
-                                     F.array(seed_elem).alias("_tail"))
-            tails = tails.unionByName(seed_rows)
-        prior = Window.partitionBy("ip").orderBy(BUCKET).rowsBetween(1 - window, -1)
+        tails = (staged.groupBy("ip", BUCKET).agg(F.max_by("_win", "seq").alias("_last"))
+                 .select("ip", BUCKET, last(F.col("_last"), reach - 1).alias("_tail")))
+        if history is not None:
+            tails = tails.unionByName(history.select("ip", F.lit(BEFORE_ALL).cast("long").alias(BUCKET),
+                                                     F.col("history").alias("_tail")))
+        prior = Window.partitionBy("ip").orderBy(BUCKET).rowsBetween(1 - reach, -1)
         carry = (tails.withColumn("_prior", F.array_sort(F.flatten(F.collect_list("_tail").over(prior))))
-                 .filter(F.col(BUCKET) > -(2 ** 62))
-                 .select("ip", BUCKET, F.slice("_prior", F.greatest(
-                     F.size("_prior") - (window - 2), F.lit(1)), window - 1).alias("_carry")))
+                 .filter(F.col(BUCKET) > BEFORE_ALL)
+                 .select("ip", BUCKET, last(F.col("_prior"), reach - 1).alias("_carry")))
         staged = staged.join(carry, ["ip", BUCKET], "left")
-        hist = F.concat(F.coalesce(F.col("_carry"), empty), F.col("_win"))
-    else:
-        hist = F.col("_win")
-    hist = F.slice(hist, F.greatest(F.size(hist) - (window - 1), F.lit(1)), window)
-    staged = staged.withColumn("_hist", hist)
+        every = F.concat(F.coalesce(F.col("_carry"), F.slice(F.col("_win"), 1, 0)), F.col("_win"))
+    staged = staged.withColumn("_every", last(every, reach)).withColumn("_hist", last(F.col("_every"), window))
     if idle_gap_seconds is not None:
         gap = int(idle_gap_seconds * 1_000_000)
         h = F.col("_hist")
@@ -87,16 +90,24 @@ def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame |
                  - F.unix_micros(F.element_at(h, i - 1)["ts"])) > gap))
         fresh_from = F.coalesce(F.array_max(starts), F.lit(1))
         staged = staged.withColumn("_hist", F.slice(h, fresh_from, window))
-    strengths = F.transform("_hist", lambda e: e["s"])
-    noises = F.transform("_hist", lambda e: e["n"])
+
+    def mean(readings_col: str, field: str) -> Column:
+        return float32_mean(F.transform(readings_col, lambda e: e[field]))
+
     out = (staged
-           .withColumn("strengths", strengths)
-           .withColumn("noises", noises)
+           .withColumn("strengths", F.transform("_hist", lambda e: e["s"]))
+           .withColumn("noises", F.transform("_hist", lambda e: e["n"]))
            .withColumn("avg_strength", float32_mean(F.col("strengths")))
            .withColumn("avg_noise", float32_mean(F.col("noises"))))
     out = out.withColumn("health_status", flag_unhealthy(
         F.col("avg_strength"), F.col("avg_noise"), strength_below, noise_above))
-    return out.drop("_e", "_win", "_carry", "_hist", BUCKET)
+    if previous:
+        out = out.withColumn("_before", F.slice("_every", F.lit(1), F.size("_every") - 1))
+        flag = flag_unhealthy(mean("_before", "s"), mean("_before", "n"), strength_below, noise_above)
+        out = out.withColumn("previous_status", F.when(F.size("_before") > 0, flag)).drop("_before")
+    if keep_history:
+        out = out.withColumn("history", last(F.col("_every"), window))
+    return out.drop("_e", "_win", "_carry", "_every", "_hist", BUCKET)
 
 
 def current_health(rolling: DataFrame) -> DataFrame:
@@ -105,15 +116,12 @@ def current_health(rolling: DataFrame) -> DataFrame:
     A single hash aggregate with map-side partial aggregation, so a busy device
     is pre-aggregated in every task before the shuffle.
     """
-    last = F.max_by(F.struct("avg_strength", "avg_noise", "health_status"), "seq")
     return (rolling.groupBy("ip")
             .agg(F.count(F.lit(1)).alias("readings"), F.max("seq").alias("last_seq"),
-                 last.alias("_last"), F.max("health_status").alias("ever_unhealthy"))
-            .select("ip", "readings", "last_seq",
-                    F.col("_last.avg_strength").alias("avg_strength"),
-                    F.col("_last.avg_noise").alias("avg_noise"),
-                    F.col("_last.health_status").alias("health_status"),
-                    F.col("ever_unhealthy").cast("int").alias("ever_unhealthy")))
+                 F.max_by("avg_strength", "seq").alias("avg_strength"),
+                 F.max_by("avg_noise", "seq").alias("avg_noise"),
+                 F.max_by("health_status", "seq").alias("health_status"),
+                 F.max("health_status").cast("int").alias("ever_unhealthy")))
 
 
 def with_previous_status(rolling: DataFrame, buckets: int | None = None,

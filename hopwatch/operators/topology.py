@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopwatch.functions import is_decimal_text, split_keep_empty
+from hopwatch.operators.skew import spread_join
 
 
 def non_empty_lines(topology_lines: DataFrame) -> DataFrame:
@@ -46,8 +47,7 @@ def _pairs(path):
     n = F.size(path)
     return F.array_distinct(F.filter(
         F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                    lambda i: F.struct(F.element_at(path, i).alias("src"),
-                                       F.element_at(path, i + 1).alias("dst"))),
+                    lambda i: F.struct(F.get(path, i - 1).alias("src"), F.get(path, i).alias("dst"))),
         lambda e: e["dst"].isNotNull()))
 
 
@@ -132,7 +132,7 @@ def failure_impact(routes: DataFrame, failing: DataFrame) -> DataFrame:
     fails = failing.select("ip").distinct()
     pairs = (with_path(routes)
              .select("route_id", "path", F.explode(F.array_distinct("path")).alias("ip"))
-             .join(fails, "ip"))
+             .transform(lambda p: spread_join(p, fails, "ip", F.col("route_id"))))
     after = F.array_except(
         F.slice("path", F.array_position("path", F.col("ip")).cast("int") + 1,
                 F.size("path")), F.array(F.col("ip")))
@@ -159,7 +159,8 @@ def map_points(routes: DataFrame, geo: DataFrame, health: DataFrame) -> DataFram
     points = with_path(routes).select("route_id", F.posexplode("path").alias("position", "ip"))
     lookup = geo.select("ip", number("longitude").alias("longitude"),
                         number("latitude").alias("latitude"), "isp")
-    flags = health.select("ip", "health_status")
-    return (points.join(lookup, "ip", "left").join(flags, "ip", "left")
+    # Both are one row per address: joined first, so that the routes are joined once.
+    known = lookup.join(health.select("ip", "health_status"), "ip", "full_outer")
+    return (points.join(known, "ip", "left")
             .select("route_id", F.col("position").cast("int").alias("position"), "ip",
                     "longitude", "latitude", "isp", "health_status"))

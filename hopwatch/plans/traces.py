@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopwatch.config import run_folder
+from hopwatch.config import materialize, run_folder
 from hopwatch.functions import join_fields
+from hopwatch.functions.text import is_json_object
 from hopwatch.operators import geo as G
 from hopwatch.operators import hoplog as HL
 from hopwatch.operators import traces as TR
@@ -105,11 +106,18 @@ def hop_log_to_routes(spark: SparkSession, data_dir: str, route_file: str | None
     return folded.select("log_file", "route_no", "route", "hops")
 
 
-def hop_log_to_node_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct address, location and level combinations from the hop log."""
     return HL.node_details(read_table(spark, data_dir, "hop_log"))
 
 
+def hop_log_to_node_details(spark: SparkSession, data_dir: str, node_file: str | None = None) -> DataFrame:
+    """Fold the hop log into node details, write them as the node file and return them."""
+    nodes = materialize(node_details(spark, data_dir))
+    write_node_file(nodes, node_file or run_folder(spark, "node-file"))
+    return nodes
+
+
 def write_node_file(nodes: DataFrame, path: str) -> None:
     """The pipe-delimited node file: header, then one unquoted line per node row."""
     write_lines(nodes.select(join_fields([F.col(c) for c in NODE_COLUMNS])), path,
@@ -119,7 +127,7 @@ def write_node_file(nodes: DataFrame, path: str) -> None:
 def node_file_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the node details as the node file and read it back with a fixed schema."""
     path = path or run_folder(spark, "node-file")
-    write_node_file(hop_log_to_node_details(spark, data_dir), path)
+    write_node_file(node_details(spark, data_dir), path)
     return read_node_file(spark, path)
 
 
@@ -134,8 +142,7 @@ def first_host(body):
     schema = T.StructType([T.StructField("hosts", T.ArrayType(
         T.StructType([T.StructField("host", T.StringType())])))])
     doc = F.from_json(body, schema)
-    valid = F.json_object_keys(body).isNotNull()
-    return F.when(valid, F.get(doc["hosts"], 0)["host"])
+    return F.when(is_json_object(body), F.get(doc["hosts"], 0)["host"])
 
 
 def route_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Structured Streaming jobs: device health, the keyed device table, alerts, windows.
 
 Each job reads a stream of raw signal messages (Kafka in production, or a
-folder of Parquet files), validates them with the batch parser, tracks
-per-device state, and writes append-only outputs with a checkpoint so that a
-restart resumes with every device's history and loses or repeats nothing.
+folder of Parquet files) and hands every micro-batch to the batch operators.
+Outputs are written by batch, so that a repeated batch replaces its own rows and
+a restart resumes with every device's history and loses or repeats nothing.
 
 Live runs use a 10-second processing-time trigger; backfills and tests use
 ``available_now=True``, which processes what is there and stops.
@@ -11,20 +11,22 @@ Live runs use a 10-second processing-time trigger; backfills and tests use
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from hopwatch.operators import merge as M
 from hopwatch.operators import readings as R
-from hopwatch.schemas import DEVICE_COLUMNS, MESSAGE_SCHEMA
-from hopwatch.streaming.state import (CARRY_READING_COLUMNS, STATE_SCHEMA,
-                                      make_health_state_function, output_schema)
+from hopwatch.operators.health import MIN_SEQ, rolling_signals
+from hopwatch.schemas import DEVICE_COLUMNS, HEALTH_COLUMNS, MESSAGE_SCHEMA
+from hopwatch.sources.tables import VersionedTable
 
 TOPICS = "signals_edge,signals_core"
-MIN_SEQ = -(2 ** 63)
+ALERT_COLUMNS = ("seq", "ip", "health_status", "previous_status", "sent_at")
 
 
 # ---------------------------------------------------------------- sources
@@ -47,51 +49,26 @@ def file_message_stream(spark: SparkSession, folder: str, pattern: str | None =
 
 def kafka_message_stream(spark: SparkSession, brokers: str, topics: str = TOPICS,
                          max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Signal messages from Kafka topics, as one stream.
-
-    The offset orders a device's messages because producers key by device, so
-    a device stays on one topic partition.  Needs the Kafka connector package.
-    """
+    """Signal messages from Kafka topics, as one stream.  Needs the Kafka connector package."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topics))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load().select(
-        F.col("offset").alias("seq"), "topic", F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"), F.col("timestamp").alias("sent_at"))
-
+    return broker_messages(reader.load())
 
-# ---------------------------------------------------------------- state
 
-def track_health(readings: DataFrame, window: int = 3, *, seeds: DataFrame | None = None,
-                 idle_gap_seconds: float | None = None, state_retention: str = "1 day",
-                 carry: tuple[str, ...] = CARRY_READING_COLUMNS) -> DataFrame:
-    """One health row per accepted reading, with history kept in the state store.
+def broker_messages(records: DataFrame) -> DataFrame:
+    """Broker records as signal messages.
 
-    ``seeds`` (``ip``, ``signal_strength``, ``signal_noise``) is a static
-    table joined to the stream; a seed is used once, when a device has no
-    state yet.  With ``idle_gap_seconds``, a reading after a longer silence
-    starts fresh and a silent device's state is freed by an event-time
-    timeout; readings later than ``state_retention`` behind the newest
-    producer time are then dropped by the watermark.
+    Offsets say nothing about the order between partitions, and a device whose
+    producer sends no key may use several.  ``seq`` is therefore made of the
+    broker's time in milliseconds and, below that, the offset.
     """
-    cols = ["ip", "seq", "signal_strength", "signal_noise", *[c for c in carry if c not in (
-        "ip", "seq", "signal_strength", "signal_noise")]]
-    df = readings.select(*cols)
-    if seeds is not None:
-        seed = seeds.select("ip", F.col("signal_strength").alias("seed_strength"),
-                            F.col("signal_noise").alias("seed_noise"))
-        df = df.join(seed, "ip", "left")
-    timeout = GroupStateTimeout.NoTimeout
-    if idle_gap_seconds is not None:
-        df = (df.withColumn("ts_us", F.unix_micros("sent_at"))
-              .withWatermark("sent_at", state_retention))
-        timeout = GroupStateTimeout.EventTimeTimeout
-    fn = make_health_state_function(window, idle_gap_seconds=idle_gap_seconds,
-                                    carry_columns=tuple(carry))
-    return df.groupBy("ip").applyInPandasWithState(
-        fn, output_schema(list(carry)), STATE_SCHEMA, "append", timeout)
+    seq = F.unix_millis("timestamp") * (1 << 20) + F.pmod(F.col("offset"), F.lit(1 << 20))
+    return records.select(
+        seq.alias("seq"), "topic", F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"), F.col("timestamp").alias("sent_at"))
 
 
 # ---------------------------------------------------------------- runs
@@ -110,144 +87,114 @@ class RunOptions:
         return f"{self.root}/{name}"
 
 
-def _start(writer, opts: RunOptions, name: str):
-    writer = writer.option("checkpointLocation", opts.checkpoint(name))
-    if opts.available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=opts.interval)
-    return writer.start()
+def _start(writer, opts: RunOptions, name: str) -> StreamingQuery:
+    """Start a query; one that only takes what is there has ended on return."""
+    writer = writer.option("checkpointLocation", opts.checkpoint(name)).queryName(f"{name}-{uuid.uuid4().hex[:8]}")
+    if not opts.available_now:
+        return writer.trigger(processingTime=opts.interval).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
-def _finish(queries, opts: RunOptions) -> None:
-    if opts.available_now:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+# ---------------------------------------------------------------- health
 
+#: Takes the health rows of a micro-batch and its id; repeating a batch must replace its rows.
+Sink = Callable[[DataFrame, int], None]
 
-def parse_stream(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted readings and rejects (with reason) of a message stream."""
-    parsed = R.parse_readings(messages)
-    return R.accepted(parsed), R.rejected(parsed)
+HISTORY_TYPE = "array<struct<seq:bigint,s:float,n:float,ts:timestamp>>"
 
 
-def quarantine(rejects: DataFrame, opts: RunOptions):
-    """Append rejected messages with their reason to the quarantine table."""
-    return _start(rejects.writeStream.format("parquet").outputMode("append")
-                  .option("path", opts.output("quarantine")), opts, "quarantine")
+def device_state(base: DataFrame, seeded: bool = False) -> DataFrame:
+    """The device table with what tracking needs: ``seq`` of the row and ``history``.
 
+    With ``seeded``, a device's stored signals count as one earlier reading.
+    """
+    first = F.array(F.struct(F.lit(MIN_SEQ).cast("long"), "signal_strength", "signal_noise",
+                             F.lit(None).cast("timestamp"))).cast(HISTORY_TYPE)
+    known = F.lit(seeded) & F.col("signal_strength").isNotNull() & F.col("signal_noise").isNotNull()
+    return base.select(*DEVICE_COLUMNS, F.lit(MIN_SEQ).cast("long").alias("seq"),
+                       F.when(known, first).otherwise(F.array().cast(HISTORY_TYPE)).alias("history"))
+
+
+def track_health(messages: DataFrame, opts: RunOptions, name: str, base: DataFrame, *sinks: Sink,
+                 seeded: bool = False, idle_gap_seconds: float | None = None,
+                 preview_rows: int = 0) -> StreamingQuery:
+    """Track every device's health and keep the device table, starting from ``base``.
+
+    Each micro-batch is validated, goes through the batch job for rolling
+    signals with the last readings of earlier batches before it, and is handed
+    to the ``sinks``.  Rejected messages are written to ``quarantine``.  The
+    device table, with each device's last readings, is then written as a new
+    version to ``name``; a restart goes on from there.  Late readings count in
+    the order of ``seq`` like all others, however late.
+    """
+    table = VersionedTable(messages.sparkSession, opts.output(name))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = device_state(base, seeded) if batch_id == 0 else table.read(batch_id - 1)
+        parsed = R.parse_readings(batch).persist()
+        R.rejected(parsed).write.mode("overwrite").parquet(f"{opts.output('quarantine')}/batch={batch_id}")
+        rows = rolling_signals(R.accepted(parsed), history=before.filter(F.size("history") > 0).select("ip", "history"),
+                               idle_gap_seconds=idle_gap_seconds, previous=True, keep_history=True).persist()
+        for sink in sinks:
+            sink(rows, batch_id)
+        if preview_rows:
+            rows.select("seq", *DEVICE_COLUMNS).show(preview_rows, truncate=False)
+        latest = M.latest_per_key(rows, "ip", "seq", [*DEVICE_COLUMNS, "seq", "history"])
+        silent = before.join(latest.select("ip"), "ip", "left_anti")
+        table.write(latest.unionByName(silent), batch_id)
+        rows.unpersist()
+        parsed.unpersist()
 
-def health_events(messages: DataFrame, opts: RunOptions, *, seeds: DataFrame | None = None,
-                  idle_gap_seconds: float | None = None, name: str = "health_events") -> str:
-    """Append one health row per accepted reading to ``<root>/<name>``.
+    return _start(messages.writeStream.foreachBatch(handle), opts, name)
 
-    The file sink commits each micro-batch once, so a restart from the
-    checkpoint neither loses nor repeats rows.  Returns the output folder.
-    """
-    good, _ = parse_stream(messages)
-    rows = track_health(good, seeds=seeds, idle_gap_seconds=idle_gap_seconds)
-    q = _start(rows.writeStream.format("parquet").outputMode("append")
-               .option("path", opts.output(name)), opts, name)
-    _finish([q], opts)
-    return opts.output(name)
 
+def read_devices(spark: SparkSession, opts: RunOptions, name: str, base: DataFrame) -> DataFrame:
+    """The device table that :func:`track_health` left, with ``seq`` and ``history``."""
+    table = VersionedTable(spark, opts.output(name))
+    version = table.latest()
+    return device_state(base) if version is None else table.read(version)
 
-def device_table_writer(log_path: str, preview_rows: int = 10):
-    """``foreachBatch`` handler: upsert one micro-batch into the device-table log.
 
-    The batch's latest reading per device (with its health) is written under
-    ``batch=<id>``, replacing any earlier attempt of the same batch, so a
-    replayed batch leaves the table unchanged.  Reading the log through
-    latest-per-key gives the current table.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Two actions on the batch: keep it rather than recompute the state step.
-        batch = batch.persist()
-        latest = M.latest_per_key(batch, "ip", "seq", ["ip", "seq", *DEVICE_COLUMNS[1:]])
-        latest.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-        if preview_rows:
-            batch.select("seq", *DEVICE_COLUMNS).show(preview_rows, truncate=False)
-        batch.unpersist()
+def appended(path: str, *columns: str, keep: Column | None = None) -> Sink:
+    """A sink that adds the ``columns`` of the rows to ``keep`` to the table at ``path``."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        kept = rows if keep is None else rows.filter(keep)
+        kept.select(*columns).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
-def current_device_table(spark: SparkSession, base: DataFrame, log_path: str) -> DataFrame:
-    """The device table: the base rows overlaid with the log's latest row per device."""
-    try:
-        log = spark.read.parquet(log_path).select("seq", *DEVICE_COLUMNS)
-    except Exception:
-        return base.select(*DEVICE_COLUMNS)
-    start = base.select(F.lit(MIN_SEQ).cast("long").alias("seq"), *DEVICE_COLUMNS)
-    merged = start.unionByName(log)
-    return M.latest_per_key(merged, "ip", "seq", ["ip", "seq", *DEVICE_COLUMNS[1:]]).select(
-        *DEVICE_COLUMNS)
+def flag_changed() -> Column:
+    """A reading whose flag differs from the device's last; a first reading if flagged."""
+    return F.coalesce("previous_status", F.lit(0)) != F.col("health_status")
 
 
-def device_health(messages: DataFrame, opts: RunOptions, preview_rows: int = 10) -> str:
-    """The live job: health per reading and the keyed device table after each batch.
+def turned_unhealthy() -> Column:
+    """A flagged reading of a device whose last one was not flagged, or that is new."""
+    return (F.col("health_status") == 1) & (F.coalesce("previous_status", F.lit(0)) == 0)
 
-    Two queries share the source: one tracks health and upserts the device
-    table from ``foreachBatch``; one appends rejects to the quarantine table.
-    Returns the device-table log folder.
-    """
-    good, bad = parse_stream(messages)
-    rows = track_health(good)
-    log_path = opts.output("device_log")
-    writer = rows.writeStream.outputMode("append").foreachBatch(
-        device_table_writer(log_path, preview_rows))
-    q1 = _start(writer, opts, "device_table")
-    q2 = quarantine(bad, opts)
-    _finish([q1, q2], opts)
-    return log_path
-
-
-def device_store(messages: DataFrame, opts: RunOptions, url: str, table: str,
-                 properties: dict) -> None:
-    """The live job writing to an external SQL device table, one MERGE per batch."""
-    from hopwatch.sinks.jdbc import device_store_writer
-    good, bad = parse_stream(messages)
-    rows = track_health(good)
-    writer = rows.writeStream.outputMode("append").foreachBatch(
-        device_store_writer(url, table, properties, opts.output("key_rejects")))
-    q1 = _start(writer, opts, "device_store")
-    q2 = quarantine(bad, opts)
-    _finish([q1, q2], opts)
-
-
-def device_routes_writer(log_path: str, route_addresses: DataFrame):
-    """``foreachBatch`` handler: each device's latest flag in the batch, on all its routes.
-
-    The batch is first reduced to one row per device (a partial aggregate),
-    so a device reporting very often meets its routes once per batch, not
-    once per reading.  Rows are written under the batch id, so a replayed
-    batch replaces its own output.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = (batch.groupBy("ip")
-                  .agg(F.max_by("health_status", "last_seq").alias("health_status"),
-                       F.max("last_seq").alias("last_seq")))
-        joined = latest.join(route_addresses, "ip").select(
-            "ip", "route_id", "position", "health_status", "last_seq")
-        joined.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+
+def impact_alerts(path: str, routes_per_device: DataFrame) -> Sink:
+    """A sink for alerts on devices that turn unhealthy, with the number of routes on them."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        turned = rows.filter(turned_unhealthy()).select("seq", "ip")
+        (turned.join(routes_per_device, "ip", "left")
+         .select("seq", "ip", F.coalesce("routes", F.lit(0)).alias("routes"))
+         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
     return write
 
 
-def health_on_routes(messages: DataFrame, route_addresses: DataFrame, opts: RunOptions) -> str:
-    """Keep every device's routes joined to its current flag as readings stream in.
+def live_monitor(messages: DataFrame, opts: RunOptions, base: DataFrame, preview_rows: int = 10) -> StreamingQuery:
+    """The whole monitor as one query: device table, health rows, alerts and quarantine.
 
-    The topology's route positions are a static table loaded once for the
-    run; each micro-batch's latest flag per device is joined to them.  The
-    current table is the log's latest row per device and route.
+    With ``available_now=False`` it runs until the returned query is stopped,
+    and a later call with the same root goes on where it was.
     """
-    good, _ = parse_stream(messages)
-    rows = track_health(good).select("ip", F.col("seq").alias("last_seq"), "health_status")
-    log_path = opts.output("device_routes")
-    q = _start(rows.writeStream.outputMode("append").foreachBatch(
-        device_routes_writer(log_path, route_addresses)), opts, "device_routes")
-    _finish([q], opts)
-    return log_path
+    return track_health(messages, opts, "devices", base,
+                        appended(opts.output("health_events"), *HEALTH_COLUMNS),
+                        appended(opts.output("alerts"), *ALERT_COLUMNS, keep=flag_changed()),
+                        preview_rows=preview_rows)
 
 
 def windowed_signals(messages: DataFrame, opts: RunOptions, size: str = "10 seconds",
@@ -257,7 +204,7 @@ def windowed_signals(messages: DataFrame, opts: RunOptions, size: str = "10 seco
     A 10-minute event-time watermark drops late readings and closes windows;
     closed windows are appended.  Returns the output folder.
     """
-    good, _ = parse_stream(messages)
+    good = R.accepted(R.parse_readings(messages))
     agg = (good.withWatermark("sent_at", lateness)
            .groupBy(F.window("sent_at", size, slide).alias("w"), "ip")
            .agg(F.count(F.lit(1)).alias("readings"),
@@ -265,9 +212,8 @@ def windowed_signals(messages: DataFrame, opts: RunOptions, size: str = "10 seco
                 F.avg(F.col("signal_noise").cast("double")).alias("avg_noise"))
            .select("ip", F.col("w.start").alias("window_start"),
                    F.col("w.end").alias("window_end"), "readings", "avg_strength", "avg_noise"))
-    q = _start(agg.writeStream.format("parquet").outputMode("append")
-               .option("path", opts.output("windows")), opts, "windows")
-    _finish([q], opts)
+    _start(agg.writeStream.format("parquet").outputMode("append")
+           .option("path", opts.output("windows")), opts, "windows")
     return opts.output("windows")
 
 
@@ -292,8 +238,7 @@ def landing_payloads(spark: SparkSession, landing: str, opts: RunOptions,
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).cast("int").alias(
             "lines"),
         text.alias("content"))
-    q = _start(rows.writeStream.format("parquet").outputMode("append")
-               .option("path", opts.output("payloads")), opts, "payloads")
-    _finish([q], opts)
+    _start(rows.writeStream.format("parquet").outputMode("append")
+           .option("path", opts.output("payloads")), opts, "payloads")
     return opts.output("payloads")
 

@@ -72,7 +72,7 @@ def test_merge_statement_replays_unchanged(spark):
     rows.write.jdbc(url, "T_STAGE", mode="overwrite",
                     properties={**props, "createTableColumnTypes": JS.DEVICE_TABLE_TYPES})
     for _ in range(2):
-        JS.run_statement(spark, url, JS.merge_statement("T", "T_STAGE"), props)
+        JS.run_statement(spark, url, "T", JS.merge_statement("T", "T_STAGE"), props)
     back = JS.read_device_table(spark, url, "T", props).collect()
     assert len(back) == 1 and back[0].region == "O'Dell" and back[0].country == "Ç"
 

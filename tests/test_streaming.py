@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from hopwatch.operators import health as H
 from hopwatch.operators import merge as M
 from hopwatch.plans import signals as S
 from hopwatch.plans import streams as ST
-from hopwatch.schemas import DEVICE_COLUMNS, HEALTH_COLUMNS
+from hopwatch.schemas import DEVICE_COLUMNS, DEVICE_SCHEMA, HEALTH_COLUMNS, MESSAGE_SCHEMA
 from hopwatch.sources import read_table
 from hopwatch.streaming import jobs as J
 from tests.oracle import rows_of
@@ -59,6 +60,7 @@ def _stream_in_parts(spark, data_dir, restart_after, **kwargs):
     folder = split_messages(spark, data_dir, 4)
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     opts = J.RunOptions(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    none = spark.createDataFrame([], DEVICE_SCHEMA)
     files = batch_files(folder)
     for i, src in enumerate(files):
         for f in os.listdir(src):
@@ -66,13 +68,78 @@ def _stream_in_parts(spark, data_dir, restart_after, **kwargs):
                 os.link(os.path.join(src, f), os.path.join(landing, f"{i:03d}-{f}"))
         if i == restart_after or i == len(files) - 1:
             stream = J.file_message_stream(spark, landing, max_files_per_trigger=1)
-            J.health_events(stream, opts, **kwargs)
+            J.track_health(stream, opts, "devices", none, J.appended(opts.output("health_events"), *HEALTH_COLUMNS),
+                           J.appended(opts.output("alerts"), *J.ALERT_COLUMNS, keep=J.flag_changed()), **kwargs)
+    return opts
+
+
+def _events(spark, opts):
     return spark.read.parquet(opts.output("health_events")).select(*HEALTH_COLUMNS)
 
 
 def test_stream_survives_restart_and_batching(spark, small_dir):
-    got = _stream_in_parts(spark, small_dir, restart_after=1)
-    same_rows(got, S.rolling_signals(spark, small_dir))
+    opts = _stream_in_parts(spark, small_dir, restart_after=1)
+    same_rows(_events(spark, opts), S.rolling_signals(spark, small_dir))
+    changes = H.health_changes(S.rolling_health(spark, small_dir)).select(*J.ALERT_COLUMNS)
+    same_rows(spark.read.parquet(opts.output("alerts")).select(*J.ALERT_COLUMNS), changes)
+    # The first run ended with versions 0 and 1; the second wrote 2 and 3.
+    assert sorted(os.listdir(opts.output("devices"))) == [f"version={k}" for k in range(4)]
+
+
+def test_no_python_in_the_tracking_plan(spark, small_dir):
+    rows = H.rolling_signals(S.accepted_readings(spark, small_dir), previous=True, keep_history=True)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def part_files(spark, data_dir):
+    """The tables of ``data_dir`` with the messages as a folder of part files."""
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for name in os.listdir(data_dir):
+        if name != "reading_messages.parquet":
+            os.symlink(os.path.join(data_dir, name), os.path.join(folder, name))
+    read_table(spark, data_dir, "reading_messages").repartition(3).write.parquet(
+        os.path.join(folder, "reading_messages.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job", [ST.device_health_stream, ST.seeded_health_stream, ST.idle_reset_health,
+                                 ST.health_change_alerts, ST.impact_alert_stream, ST.health_on_routes])
+def test_part_files_give_the_same_rows(spark, small_dir, job):
+    same_rows(job(spark, part_files(spark, small_dir)), job(spark, small_dir))
+
+
+def test_very_late_readings_count(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    opts = J.RunOptions(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    start = datetime(2026, 3, 3)
+    for seq, hours in enumerate([0, 1, -30, 2]):
+        row = (seq, "signals_edge", None, "10.0.0.1|a|b|c|1|2|d|e|3|20|70", start + timedelta(hours=hours))
+        (spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing))
+        J.track_health(J.file_message_stream(spark, landing), opts, "devices", spark.createDataFrame([], DEVICE_SCHEMA),
+                       J.appended(opts.output("health_events"), *HEALTH_COLUMNS), idle_gap_seconds=60)
+    rows = _events(spark, opts).orderBy("seq").collect()
+    assert [(r["seq"], len(r["strengths"])) for r in rows] == [(0, 1), (1, 1), (2, 2), (3, 1)]
+
+
+def test_a_live_run_goes_on_until_stopped(spark, small_dir):
+    opts = J.RunOptions(tempfile.mkdtemp(prefix="run-", dir="/tmp"), available_now=False, interval="1 second")
+    base = M.device_base(read_table(spark, small_dir, "device_status"))
+    query = J.live_monitor(J.file_message_stream(spark, split_messages(spark, small_dir, 2) + "/*"), opts, base, 0)
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    same_rows(J.read_devices(spark, opts, "devices", base).select(*DEVICE_COLUMNS),
+              S.device_table_after_readings(spark, small_dir).select(*DEVICE_COLUMNS))
+
+
+def test_broker_time_orders_records(spark):
+    at = datetime(2026, 3, 3)
+    records = [("t", 0, 900, at, "first"), ("t", 1, 5, at + timedelta(milliseconds=1), "second"),
+               ("t", 1, 6, at + timedelta(milliseconds=1), "third"), ("u", 0, 1, at + timedelta(seconds=9), "fourth")]
+    df = spark.createDataFrame(records, "topic string, partition int, offset long, timestamp timestamp, value string")
+    out = J.broker_messages(df.withColumn("key", F.lit(None).cast("binary")).withColumn("value", F.encode("value", "utf-8")))
+    assert [r["value"] for r in out.orderBy("seq").collect()] == ["first", "second", "third", "fourth"]
 
 
 def test_seeded_stream_equals_batch(spark, odd_dir):
@@ -85,8 +152,8 @@ def test_seeded_stream_equals_batch(spark, odd_dir):
 
 def test_idle_reset_stream_equals_batch(spark, small_dir):
     want = H.rolling_signals(S.accepted_readings(spark, small_dir), idle_gap_seconds=60)
-    got = _stream_in_parts(spark, small_dir, restart_after=2, idle_gap_seconds=60)
-    same_rows(got, want.select(*HEALTH_COLUMNS))
+    opts = _stream_in_parts(spark, small_dir, restart_after=2, idle_gap_seconds=60)
+    same_rows(_events(spark, opts), want.select(*HEALTH_COLUMNS))
 
 
 def test_windowed_signals_equal_batch_windows(spark, small_dir):
