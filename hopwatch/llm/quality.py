@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,12 @@ from hopwatch.llm.text import staged
 #: Labelled and unlabelled documents that training uses at most.
 LABELLED_ROWS, POOL_ROWS = 20_000, 10_000
 ROUNDS = 2
-#: A label counts for the other view from this probability on, at this weight.
+#: A label is passed to the other view from this probability on, at this weight.
 SURE, TAUGHT_WEIGHT = 0.98, 0.25
-WORD_FEATURES, METADATA_FEATURES = 1 << 16, 1 << 8
+METADATA_FEATURES = 1 << 8
+#: Words that the first view knows: at most so many, each in so many training documents at least, and with
+#: a difference between good and other documents of so many standard errors.
+MOST_WORDS, LEAST_DOCUMENTS, LEAST_DIFFERENCE = 2000, 5, 3.0
 #: The training rows are few by the limits above; more tasks would only add overhead.
 TRAINING_TASKS = 6
 VIEWS = ("word_features", "metadata_features")
@@ -34,13 +37,14 @@ VIEWS = ("word_features", "metadata_features")
 class QualityModel:
     """A classifier per view, and one that weighs their scores."""
 
+    words: CountVectorizerModel
     views: dict[str, LogisticRegressionModel]
     combined: LogisticRegressionModel
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability that a document is fit for training."""
-        scored = _margins(_features(docs, text_col), self.views)
-        return _probability(self.combined, scored, "margins", "score").drop(*VIEWS, "margins")
+        scored = _margins(self.words.transform(_features(docs, text_col)), self.views)
+        return _probability(self.combined, scored, "margins", "score").drop("words", *VIEWS, "margins")
 
 
 def _features(docs: DataFrame, text_col: str) -> DataFrame:
@@ -54,16 +58,45 @@ def _features(docs: DataFrame, text_col: str) -> DataFrame:
               "_symbols": rate(r"[^\p{L}\p{N}\s.,]+"), "_digits": rate("[0-9]+"),
               "_lang": F.coalesce(F.col("lang").cast("string"), F.lit("")),
               "_source": F.coalesce(F.col("source").cast("string"), F.lit(""))}
-    tokens = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    out = docs.withColumns(traits | {"_tokens": tokens})
-    out = HashingTF(binary=True, numFeatures=WORD_FEATURES, inputCol="_tokens", outputCol=VIEWS[0]).transform(out)
+    # The words that differ, and how much of the text repeats them.
+    docs = docs.withColumn("_all", F.split(F.lower(text), r"[^\p{L}\p{N}]+")).withColumn("words", F.array_distinct("_all"))
+    traits["_repeated"] = F.log(F.size("_all") / F.size("words"))
+    traits["_repeated_short"] = F.col("_repeated") / (1 + F.log1p(F.size("_all").cast("double")))
+    out = docs.withColumns({k: v for k, v in traits.items() if k != "_repeated_short"})
+    out = out.withColumn("_repeated_short", traits["_repeated_short"])
     out = FeatureHasher(numFeatures=METADATA_FEATURES, inputCols=list(traits), outputCol=VIEWS[1]).transform(out)
-    return out.drop("_tokens", *traits)
+    return out.drop("_all", *traits)
 
 
 def _fit(rows: DataFrame, features: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=features, labelCol="label", weightCol="weight", regParam=0.003,
-                              maxIter=40).fit(rows.select(features, "label", "weight").coalesce(TRAINING_TASKS))
+    return LogisticRegression(featuresCol=features, labelCol="label", weightCol="weight", regParam=0.001,
+                              maxIter=50).fit(rows.select(features, "label", "weight").coalesce(TRAINING_TASKS))
+
+
+def _telling_words(taught: DataFrame) -> CountVectorizerModel:
+    """The words that are more common in good documents than in others, or less."""
+    good, bad = taught.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
+    counts = (taught.select("label", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
+              .filter(F.col("good") + F.col("bad") >= LEAST_DOCUMENTS))
+    share = (F.col("good") + F.col("bad") + 1) / (good + bad + 2)
+    error = F.sqrt(share * (1 - share) * (1 / max(good, 1) + 1 / max(bad, 1)))
+    difference = F.abs(F.col("good") / max(good, 1) - F.col("bad") / max(bad, 1)) / error
+    telling = (counts.withColumn("difference", difference).filter(F.col("difference") >= LEAST_DIFFERENCE)
+               .orderBy(F.desc("difference"), "word").limit(MOST_WORDS).collect())
+    # The model needs a word to know, if none tells anything.
+    return CountVectorizerModel.from_vocabulary([r["word"] for r in telling] or [""], inputCol="words",
+                                                outputCol=VIEWS[0]).setBinary(True)
+
+
+def _lessons(model: LogisticRegressionModel, view: str, pool: DataFrame, tests: DataFrame) -> DataFrame:
+    """What ``model`` is sure of in ``pool``, for each label that it is right to be sure of in ``tests``."""
+    guess = F.when(F.col("p") >= SURE, 1.0).when(F.col("p") <= 1 - SURE, 0.0)
+    right = {r["guess"] for r in _probability(model, tests, view, "p").groupBy(guess.alias("guess"))
+             .agg(F.avg((F.col("label") == guess).cast("double")).alias("share")).collect()
+             if r["guess"] is not None and r["share"] >= SURE}
+    said = _probability(model, pool, view, "p").withColumn("label", guess)
+    return said.filter(F.col("label").isin(*right) if right else F.lit(False)).drop("p")
 
 
 def _probability(model: LogisticRegressionModel, rows: DataFrame, features: str, name: str) -> DataFrame:
@@ -94,22 +127,22 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ids = docs.select(id_col).join(labels, id_col, "left_anti").orderBy(order).limit(POOL_ROWS)
     chosen = picked.select(id_col, F.col("label").cast("double")).union(ids.select(id_col, F.lit(None).cast("double")))
     rows = docs.select(id_col, text_col, "lang", "source").join(F.broadcast(chosen), id_col)
-    rows = staged(_features(rows, text_col).select(id_col, "label", *VIEWS), "training-rows")
-    rows = rows.withColumn("weight", F.lit(1.0))
+    rows = staged(_features(rows, text_col).select(id_col, "label", "words", VIEWS[1]), "training-words")
     held_back = F.pmod(F.xxhash64(id_col, F.lit("held back")), F.lit(4)) == 0
+    known = rows.filter("label is not null")
+    if known.filter(held_back).isEmpty() or known.filter(~held_back).isEmpty():
+        return None
+    words = _telling_words(known.filter(~held_back))
+    rows = staged(words.transform(rows).drop("words").withColumn("weight", F.lit(1.0)), "training-rows")
     known, pool = rows.filter("label is not null"), rows.filter("label is null")
     taught, combining = known.filter(~held_back), known.filter(held_back)
-    if taught.isEmpty() or combining.isEmpty():
-        return None
     views = {view: _fit(taught, view) for view in VIEWS}
     for _ in range(ROUNDS):
         lessons = {}
         for view, other in (VIEWS, VIEWS[::-1]):
-            said = _probability(views[view], pool, view, "p")
-            sure = said.filter((F.col("p") >= SURE) | (F.col("p") <= 1 - SURE))
-            lessons[other] = sure.select(id_col, F.round("p").alias("label"), *VIEWS, F.lit(TAUGHT_WEIGHT).alias("weight"))
+            lessons[other] = _lessons(views[view], view, pool, combining).withColumn("weight", F.lit(TAUGHT_WEIGHT))
         views = {view: _fit(taught.unionByName(lessons[view]), view) for view in VIEWS}
-    return QualityModel(views, _fit(_margins(combining, views), "margins"))
+    return QualityModel(words, views, _fit(_margins(combining, views), "margins"))
 
 
 def fit_for_training(labels: DataFrame) -> DataFrame:
