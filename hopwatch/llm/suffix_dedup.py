@@ -33,7 +33,7 @@ SHALLOW_WORDS = 8
 #: Different surroundings of one anchor that a task sorts; more are compared by hash.
 MOST_TOGETHER = 50_000
 #: Neighbours that a search looks at before it gives up and leaves the anchor to that comparison.
-MOST_STEPS = 200
+MOST_STEPS = 2000
 #: Surroundings held by a task at a time.
 HELD = 20_000
 
@@ -190,9 +190,9 @@ def _reach(side: _Side, other: _Side, length: int) -> np.ndarray:
     still_open = np.zeros(len(best), bool)
     for anchor, partner, match, more in other.neighbours(left_open):
         if not len(partner):
-            still_open[anchor[match + side.most[anchor] >= length]] = True
+            still_open[anchor[(match + side.most[anchor] >= length) & (best[anchor] < side.most[anchor])]] = True
             continue
-        more &= match + side.most[anchor] >= length
+        more &= (match + side.most[anchor] >= length) & (best[anchor] < side.most[anchor])
         at = np.flatnonzero(more)
         here = side.matched(anchor[at], partner[at])
         full = match[at] + here >= length
@@ -228,12 +228,13 @@ def _anchored(length: int):
                     keys.append(xxhash.xxh3_64_intdigest(text[at:at + GRAM]))
                     before = max(0, at - length + GRAM)
                     around.append(xxhash.xxh3_64_intdigest(text[before:at + length], seed=at - before))
-                    behind.append(xxhash.xxh3_64_intdigest(text[max(0, at - length // 2):at]))
-                    ahead.append(xxhash.xxh3_64_intdigest(text[at:at + length // 2]))
+                    behind.append(xxhash.xxh32_intdigest(text[max(0, at - length // 2):at]))
+                    ahead.append(xxhash.xxh32_intdigest(text[at:at + length // 2]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(places).astype(np.int32)),
-                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (keys, around, behind, ahead))],
+                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (keys, around)),
+                     *(pa.array(np.array(x, np.uint32).view(np.int32)) for x in (behind, ahead))],
                     ["row", "place", "key", "around", "behind", "ahead"])
     return run
 
@@ -309,7 +310,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     row = F.xxhash64(F.struct(*docs.columns))
     texts = docs.select(row.alias("row"), text.alias("text")).filter(F.octet_length("text") >= length)
-    found = staged(texts.mapInArrow(_anchored(length), "row long, place int, key long, around long, behind long, ahead long"), "anchors")
+    found = staged(texts.mapInArrow(_anchored(length), "row long, place int, key long, around long, behind int, ahead int"), "anchors")
     seen = found.groupBy("key", "around", "behind", "ahead").agg(F.count("*").alias("copies"), F.min("row").alias("row"))
     # Of a repeat around an anchor, half the length or more lies on one side: others can't have one.
     halves = staged(seen, "surroundings")
