@@ -69,7 +69,7 @@ def _features(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _fit(rows: DataFrame, features: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=features, labelCol="label", weightCol="weight", regParam=0.001,
+    return LogisticRegression(featuresCol=features, labelCol="label", weightCol="weight", regParam=0.001, tol=1e-4,
                               maxIter=50).fit(rows.select(features, "label", "weight").coalesce(TRAINING_TASKS))
 
 
