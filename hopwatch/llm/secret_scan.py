@@ -21,8 +21,9 @@ from hopwatch.llm.text import LOWER, UPPER, staged
 #: Known forms in order: kind, pattern, group whose length counts, least length.
 FORMS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    ("access", r"AKIA[A-Z0-9]+", 0, 16),
-    ("hex", r"[0-9a-f]+", 0, 32),
+    # The least length is part of these patterns: a shorter run holds no longer one.
+    ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
+    ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
 #: What is tested for randomness: 16 characters or more, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
