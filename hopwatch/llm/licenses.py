@@ -1,9 +1,10 @@
 """Recognise licences by the sentences they are made of.
 
-Each sentence of a text is normalised and looked up among known licence
-sentences.  The identifiers found, in order, are matched against ordered
-rules: a rule names the licence that a run of sentences stands for, and takes
-those sentences out before the rules after it are tried.
+A text becomes a row of normalised words, in which known licence sentences are
+looked for, however its lines are wrapped, indented or marked as comments.  The
+identifiers found, in order, are matched against ordered rules: a rule names the
+licence that a run of sentences stands for, and takes those sentences out before
+the rules after it are tried.
 """
 
 from __future__ import annotations
@@ -11,12 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences by identifier, in normalised form: lower case, words
-#: of letters, digits, dots and hyphens, one space between them, no final dot.
+#: Up to 25 words that name a copyright holder.
+HOLDER = r"\S++(?: \S++){0,24}?"
+#: How a notice starts, up to the name of the licence.
+UNDER = ("(?:licensed|released|distributed|published|available|provided) under (?:the terms (?:and conditions )?of )?"
+         "(?:the |an? )?")
+#: How the notices of the GNU licences start, and how they go on after the licence's name.
+GNU_TERMS = "you can redistribute it and or modify it under the terms of the "
+GNU_PUBLISHED = " as published by the free software foundation"
+
+#: Known licence sentences by identifier, as patterns of normalised words: lower case, letters, digits, and dots and
+#: hyphens within words.  A space stands for any gap, a line break for the start or end of a sentence or line.
 SENTENCES = {
-    "mit-title": ["mit license", "the mit license", "the mit license mit"],
-    "mit-notice": ["released under the mit license", "licensed under the mit license",
-                   "this project is licensed under the mit license", "distributed under the mit license"],
+    "mit-title": ["\n(?:the )?mit license(?: mit)?\n"],
+    "mit-notice": [UNDER + "mit license"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
                   "associated documentation files the software to deal in the software without restriction including "
                   "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
@@ -24,20 +33,19 @@ SENTENCES = {
                   "the following conditions"],
     "mit-keep": ["the above copyright notice and this permission notice shall be included in all copies or substantial "
                  "portions of the software"],
-    "apache-notice": ["licensed under the apache license version 2.0", "licensed under the apache license version 2.0 "
-                      "the license", "released under the apache license version 2.0"],
+    "apache-notice": [UNDER + "apache license version 2.0(?: the license)?"],
     "apache-comply": ["you may not use this file except in compliance with the license"],
-    "apache-copy": ["you may obtain a copy of the license at http www.apache.org licenses license-2.0"],
-    "gpl3-notice": ["this work is licensed under the gnu general public license version 3",
-                    "licensed under the gnu general public license version 3"],
-    "gpl2-notice": ["this work is licensed under the gnu general public license version 2",
-                    "licensed under the gnu general public license version 2"],
-    "gpl-redistribute": ["this program is free software you can redistribute it and or modify it under the terms of the "
-                         "gnu general public license as published by the free software foundation either version 3 of "
-                         "the license or at your option any later version"],
-    "gpl2-redistribute": ["this program is free software you can redistribute it and or modify it under the terms of "
-                          "the gnu general public license as published by the free software foundation either version 2 "
-                          "of the license or at your option any later version"],
+    "apache-copy": ["you may obtain a copy of the license at https? www.apache.org licenses license-2.0"],
+    "gpl3-notice": [UNDER + "gnu general public license version 3",
+                    GNU_TERMS + "gnu general public license version 3" + GNU_PUBLISHED,
+                    GNU_TERMS + "version 3 of the gnu general public license" + GNU_PUBLISHED],
+    "gpl2-notice": [UNDER + "gnu general public license version 2",
+                    GNU_TERMS + "gnu general public license version 2" + GNU_PUBLISHED,
+                    GNU_TERMS + "version 2 of the gnu general public license" + GNU_PUBLISHED],
+    "gpl-redistribute": [GNU_TERMS + "gnu general public license" + GNU_PUBLISHED
+                         + " either version 3 of the license or at your option any later version"],
+    "gpl2-redistribute": [GNU_TERMS + "gnu general public license" + GNU_PUBLISHED
+                          + " either version 2 of the license or at your option any later version"],
     "bsd-permit": ["redistribution and use in source and binary forms with or without modification are permitted "
                    "provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and "
@@ -46,14 +54,13 @@ SENTENCES = {
                    "and the following disclaimer in the documentation and or other materials provided with the "
                    "distribution"],
     "bsd-endorse": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                    "or promote products derived from this software without specific prior written permission"],
-    "cc-by-notice": ["licensed under cc by 4.0", "this work is licensed under cc by 4.0",
-                     "this work is licensed under a creative commons attribution 4.0 international license"],
-    "cc-by-sa-notice": ["licensed under cc by-sa 4.0", "this work is licensed under cc by-sa 4.0",
-                        "this work is licensed under a creative commons attribution-sharealike 4.0 international license"],
-    "cc-by-nc-notice": ["licensed under cc by-nc 4.0", "this work is licensed under cc by-nc 4.0",
-                        "this work is licensed under a creative commons attribution-noncommercial 4.0 international "
-                        "license"],
+                    "or promote products derived from this software without specific prior written permission",
+                    f"the names? of {HOLDER} may (?:not )?be used to endorse or promote products derived from this "
+                    "software without specific prior written permission"],
+    "cc-by-notice": [UNDER + "(?:cc by|creative commons attribution) 4.0(?: international license)?"],
+    "cc-by-sa-notice": [UNDER + "(?:cc by-sa|creative commons attribution-sharealike) 4.0(?: international license)?"],
+    "cc-by-nc-notice": [UNDER + "(?:cc by-nc|creative commons attribution-noncommercial) 4.0"
+                        "(?: international license)?"],
     "reserved": ["all rights reserved"],
 }
 
@@ -78,17 +85,18 @@ RULES = [
 ]
 
 
-def sentences(text: Column) -> Column:
-    """Normalised sentences.
+def normalised(text: Column) -> Column:
+    """The words of ``text`` in lower case, with a line break where a line or sentence ends and other gaps as spaces."""
+    cut = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[.!?:;]+(?=\s|$)", "\n")
+    plain = F.regexp_replace(cut, r"(?:[^\p{L}\p{N}.\n-]|[.-](?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[.-])+", " ")
+    return F.concat(F.lit("\n"), F.replace(plain, F.lit("licence"), F.lit("license")), F.lit("\n"))
 
-    They end at .!?:; before white space, at blank lines, and where a new line
-    starts with a capital, unless a comma or another capitalised word comes
-    before it, as in a name that a long line was broken in.
-    """
-    cut = F.regexp_replace(F.coalesce(text, F.lit("")), r"[.!?:;]+(?=\s|$)|\n\s*\n"
-                           r"|\n(?<!\p{Lu}\p{L}{0,20}\n)(?<!,\n)(?=\p{Lu})", "\n\n")
-    plain = F.regexp_replace(F.lower(cut), r"[^\p{L}\p{N}.\n-]+|(?<!\n)\n(?!\n)", " ")
-    return F.transform(F.split(plain, r"\n+"), lambda s: F.trim(s))
+
+def _pattern(form: str) -> str:
+    """``form`` as a regular expression over normalised words."""
+    start, end = form.startswith("\n"), form.endswith("\n")
+    body = form.strip("\n").replace(".0", r"\.0").replace(" ", r"\s++")
+    return (r"(?<=\n ?)" if start else "") + body + (r"(?= ?\n)" if end else r"(?=\s)")
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -100,19 +108,26 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     are empty for a text without known sentences and for null.  Columns of these
     names that the rows bring along are replaced.
     """
-    known = {sentence: name for name, forms in SENTENCES.items() for sentence in forms}
-    # The few sentences that are known at all are found by hash before the map is searched.
-    names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    found = F.transform(F.filter(sentences(F.col(text_col)), lambda s: s.isin(*known)),
-                        lambda s: F.element_at(names, s))
-    docs = docs.withColumn("license_sentences", found)
+    # Longer forms come first, as shorter ones may be their beginnings.
+    forms = sorted(((form, name) for name, known in SENTENCES.items() for form in known), key=lambda x: -len(x[0]))
+    anywhere = r"(?<=\s)(?:" + "|".join(_pattern(form) for form, _ in forms) + ")"
+
+    def name_of(found: Column) -> Column:
+        return F.coalesce(*(F.when(F.concat(F.lit("\n"), found, F.lit("\n")).rlike(rf"^\n{_pattern(form)}\n$"), F.lit(name))
+                            for form, name in forms))
+
+    found = F.regexp_extract_all(normalised(F.col(text_col)), F.lit(anywhere), F.lit(0))
+    docs = docs.withColumn("license_sentences", F.transform(found, name_of))
     left = F.concat(F.lit(" "), F.array_join(F.transform("license_sentences", lambda s: F.concat(s, F.lit("  "))), ""))
-    docs = docs.withColumn("_left", left)
-    hits = []
-    for place, (name, run) in enumerate(RULES):
-        pattern = F.lit(" " + "  ".join(run) + " ")
-        docs = docs.withColumn(f"_hit{place}", F.when(F.contains("_left", pattern), F.lit(name)))
-        docs = docs.withColumn("_left", F.replace(F.col("_left"), pattern, F.lit("|")))
-        hits.append(f"_hit{place}")
-    return (docs.withColumn("licenses", F.array_distinct(F.array_compact(F.array(*hits))))
-            .drop("_left", *hits))
+    kind = "struct<left:string,hits:array<string>>"
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(" " + "  ".join(run) + " ").alias("run"))
+                      for name, run in RULES))
+
+    def step(done: Column, rule: Column) -> Column:
+        hits = F.when(F.contains(done["left"], rule["run"]), F.concat(done["hits"], F.array(rule["name"])))
+        return F.struct(F.replace(done["left"], rule["run"], F.lit("|")).alias("left"),
+                        F.coalesce(hits, done["hits"]).alias("hits")).cast(kind)
+
+    none = F.array().cast("array<string>")
+    hits = F.aggregate(rules, F.struct(left.alias("left"), none.alias("hits")).cast(kind), step, lambda done: done["hits"])
+    return docs.withColumn("licenses", F.when(F.size("license_sentences") > 0, F.array_distinct(hits)).otherwise(none))

@@ -1,3 +1,5 @@
+import textwrap
+
 from hopwatch.llm.licenses import RULES, SENTENCES, scan_licenses
 
 MIT = """MIT License
@@ -16,6 +18,35 @@ copies or substantial portions of the Software.
 """
 
 
+GPL = """    This program is free software{0} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{1} either version {2} of the License, or
+    (at your option) any later version.
+"""
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+  1. Redistributions of source code must retain the above copyright notice,
+     this list of conditions and the following disclaimer.
+  2. Redistributions in binary form must reproduce the above copyright notice,
+     this list of conditions and the following disclaimer in the documentation
+     and/or other materials provided with the distribution.
+"""
+
+ENDORSE = """  3. Neither the name of the University of Somewhere nor the names of its
+     contributors may be used to endorse or promote products derived from this
+     software without specific prior written permission.
+"""
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
 def found(documents, texts):
     return [r["licenses"] for r in scan_licenses(documents(texts)).orderBy("doc_id").collect()]
 
@@ -28,6 +59,16 @@ def test_full_text_notices_and_order(documents):
                                        ["CC-BY-NC-4.0"]]
 
 
+def test_original_wordings_in_any_layout(documents):
+    texts = [GPL.format(":", ",", 3), GPL.format(";", ";", 2), BSD, BSD + ENDORSE, APACHE, MIT]
+    wanted = [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["Apache-2.0"], ["MIT"]]
+    for mark in ("", " * ", "# ", "-- ", "\t// "):
+        assert found(documents, ["".join(mark + x for x in t.splitlines(True)) for t in texts]) == wanted
+    narrow = [textwrap.fill(" ".join(t.split()), 30) for t in texts]
+    assert found(documents, narrow) == wanted
+    assert found(documents, [t.replace("\n", "\r\n") for t in texts]) == wanted
+
+
 def test_a_longer_rule_takes_its_sentences(documents):
     parts = [SENTENCES[name][0] for name in ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")]
     assert found(documents, [". ".join(parts), ". ".join(parts[:3]), ". ".join(parts[:2])]) == [
