@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from hopwatch.llm.text import staged, word_count
 
+#: ASCII white space, which does not count at the ends of a line.
+WHITE = " \t\n\v\f\r"
 #: A line in at most this many documents is rare.
 RARE = 8
 
@@ -90,7 +92,8 @@ def remove_shared_lines(docs: DataFrame, least_words: int = 5, id_col: str = "do
     docs = docs.drop("n_lines", "n_removed")
     raw = F.split(F.col(text_col), "\n")
     lines = staged(docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-                   .select(F.col(id_col).alias("id"), F.transform(raw, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
+                   .select(F.col(id_col).alias("id"),
+                           F.transform(raw, lambda x: F.xxhash64(F.btrim(x, F.lit(WHITE)))).alias("lines"),
                            F.transform(raw, lambda x: word_count(x).cast("int")).alias("sizes")), "lines")
     held = (lines.select("id", F.explode(F.arrays_zip("lines", "sizes")).alias("x"))
             .filter("x.sizes > 0").select("id", F.col("x.lines").alias("line")).distinct())

@@ -24,6 +24,11 @@ def test_blocks_go_from_the_later_document(documents):
                                          (None, 0), ("", 0), (texts[6], 0)]
 
 
+def test_line_ends_and_indents_do_not_count(documents):
+    texts = ["\n".join(BLOCK), "\r\n".join([*BLOCK, ""]), "\n".join(f"\t{x} \f" for x in BLOCK)]
+    assert cleaned(documents(texts)) == [(texts[0], 0), ("", 3), ("", 3)]
+
+
 def test_a_frequent_line_stays_once(documents):
     texts = [f"own text number {k}\na line that very many documents have in common" for k in range(300)]
     out = cleaned(documents(texts))
