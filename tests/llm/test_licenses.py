@@ -69,6 +69,27 @@ def test_original_wordings_in_any_layout(documents):
     assert found(documents, [t.replace("\n", "\r\n") for t in texts]) == wanted
 
 
+def test_common_licenses_and_identifier_lines(documents):
+    lesser = GPL.replace("GNU General", "GNU Lesser General").replace("program", "library")
+    cases = {
+        lesser.format(";", ";", "2.1"): ["LGPL-2.1-or-later"],
+        GPL.replace("GNU General", "GNU Affero General").format(":", ",", 3): ["AGPL-3.0-or-later"],
+        "It is released under the GPLv2.": ["GPL-2.0-only"],
+        "Licensed under the GNU General Public License v3 or later": ["GPL-3.0-or-later"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + GPL.format(":", ",", 3): ["GPL-3.0-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "made available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "under https://creativecommons.org/licenses/by-nc-sa/3.0/ only": ["CC-BY-NC-SA-3.0"],
+        "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR mit */": ["GPL-2.0-or-later", "MIT"],
+        "# SPDX-License-Identifier: OFL-1.1\n# and more": ["OFL-1.1"],
+    }
+    assert found(documents, list(cases)) == list(cases.values())
+
+
 def test_a_longer_rule_takes_its_sentences(documents):
     parts = [SENTENCES[name][0] for name in ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")]
     assert found(documents, [". ".join(parts), ". ".join(parts[:3]), ". ".join(parts[:2])]) == [
