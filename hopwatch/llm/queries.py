@@ -5,16 +5,21 @@ Every function takes the session and the folder and returns its whole result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopwatch.config import run_folder, table_path
+from hopwatch.llm.centroids import cluster_vectors
+from hopwatch.llm.conversations import audit_conversations, conversation_digests, repair_conversations
 from hopwatch.llm.decontaminate import find_leaks
 from hopwatch.llm.embedding_dedup import near_vectors
 from hopwatch.llm.licenses import scan_licenses
 from hopwatch.llm.line_dedup import remove_shared_lines
 from hopwatch.llm.minhash_dedup import near_duplicates
 from hopwatch.llm.mixing import mix_sources
+from hopwatch.llm.packing import pack, token_pieces
 from hopwatch.llm.quality import fit_for_training, score_quality
 from hopwatch.llm.secret_scan import find_secrets
 from hopwatch.llm.suffix_dedup import remove_repeats
@@ -96,3 +101,33 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                       F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where every piece of every document goes in training sequences of 2048 tokens.
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(_table(spark, data_dir, "documents"), tokenizer_file)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Per conversation its faults, the cheapest repair and a digest of the repaired turns."""
+    audits = audit_conversations(turns)
+    digests = conversation_digests(repair_conversations(turns, audits))
+    return (audits.join(digests, "conv_id", "left")
+            .withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the distances and a digest of its centroid."""
+    found, clusters = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    total = clusters.agg(F.sum("inertia")).first()[0]
+    # As many rows as there are clusters.
+    about = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("long").alias("inertia"),
+                            F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
