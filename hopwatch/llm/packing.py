@@ -11,6 +11,7 @@ than a sequence has places, so it takes the same time for any number of document
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -24,7 +25,9 @@ from pyspark.sql import types as T
 from hopwatch.llm.text import staged
 
 #: Words whose ids a worker remembers.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
+#: Words tokenized at a time.
+NEW_WORDS = 8192
 #: Bytes of text that a worker turns into ids at a time.
 TEXT_BYTES = 4_000_000
 
@@ -44,7 +47,7 @@ class WordIds:
 
     def _clear(self) -> None:
         self._places: dict[str, int] = {}
-        self._ids, self._ends = np.empty(1 << 16, np.uint32), [0]
+        self._ids, self._ends = np.empty(1 << 16, np.uint32), array("q", [0])
 
     def _learn(self, words: list[str]) -> None:
         for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False):
@@ -65,7 +68,9 @@ class WordIds:
         known = words.dictionary.to_pylist()
         if len(self._places) > WORDS_KEPT:
             self._clear()
-        self._learn([w for w in known if w not in self._places])
+        new = [w for w in known if w not in self._places]
+        for at in range(0, len(new), NEW_WORDS):
+            self._learn(new[at:at + NEW_WORDS])
         ends = np.array(self._ends)
         place = np.fromiter((self._places[w] for w in known), np.int64, len(known))[words.indices.to_numpy()]
         starts, sizes = ends[place], ends[place + 1] - ends[place]
