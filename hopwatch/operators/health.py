@@ -157,19 +157,22 @@ def health_episodes(rolling: DataFrame, buckets: int | None = None,
     """Maximal runs of consecutive flagged readings per device.
 
     A run starts at a flagged reading whose previous reading is not flagged.
-    The running count of starts numbers the runs; grouping flagged readings by
-    device and run number is then an ordinary partial aggregate.
+    The running count of starts numbers the runs; grouping readings by device and
+    run number is then an ordinary partial aggregate.  ``until_seq`` is the
+    device's first reading after the run, null if there is none yet.
     """
     staged = with_order_buckets(rolling, F.col("seq"), buckets, bounds)
     staged = previous_in_order(staged, ["ip"], ["seq"], F.col("health_status"), "_prev_flag")
     start = (F.col("health_status") == 1) & F.coalesce(F.col("_prev_flag") != 1, F.lit(True))
     staged = running_sum_in_order(staged, ["ip"], ["seq"], start.cast("long"), "_episode")
-    flagged = staged.filter(F.col("health_status") == 1)
-    return (flagged.groupBy("ip", "_episode")
-            .agg(F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"),
-                 F.count(F.lit(1)).alias("readings"),
-                 F.min_by("sent_at", "seq").alias("start_sent_at"),
-                 F.max_by("sent_at", "seq").alias("end_sent_at"))
+    flagged = F.col("health_status") == 1
+    flagged_seq = F.when(flagged, F.col("seq"))
+    return (staged.filter(flagged | (F.col("_prev_flag") == 1)).groupBy("ip", "_episode")
+            .agg(F.min(flagged_seq).alias("start_seq"), F.max(flagged_seq).alias("end_seq"),
+                 F.count(flagged_seq).alias("readings"),
+                 F.min_by("sent_at", flagged_seq).alias("start_sent_at"),
+                 F.max_by("sent_at", flagged_seq).alias("end_sent_at"),
+                 F.min(F.when(~flagged, F.col("seq"))).alias("until_seq"))
             .drop("_episode"))
 
 

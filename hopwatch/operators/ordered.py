@@ -87,3 +87,40 @@ def running_sum_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
     return (inner.join(before, [*keys, BUCKET], "left")
             .withColumn(name, F.col("_in_range") + F.col("_before"))
             .drop("_val", "_in_range", "_before"))
+
+
+def latest_event(rows: DataFrame, events: DataFrame, keys: list[str], time_col: str, order_cols: list[str],
+                 name: str, buckets: int | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """As-of join: add ``name``, the latest event of the same keys at or before a row's time.
+
+    ``events`` has ``keys``, ``time_col`` (a timestamp or a whole number, as in
+    ``rows``), ``order_cols`` that decide between events of the same time (the
+    greatest counts), and further columns; the added struct holds all but the keys.
+    It is null for rows without such an event, and for null keys or times.
+
+    Rows and events of a key are split into time ranges like those above, so a key
+    with a large share of them is spread over many tasks.  Both inputs are read
+    twice; write costly ones first.
+    """
+    fields = [c for c in events.columns if c not in keys]
+    event = F.struct(time_col, *order_cols, *[c for c in fields if c not in (time_col, *order_cols)])
+    kind = events.select(event.alias("e")).schema["e"].dataType
+    row = rows.select(F.struct(*rows.columns).alias("r")).schema["r"].dataType
+    both = (events.select(*keys, F.col(time_col).alias("_at"), event.alias("_event"), F.lit(None).cast(row).alias("_row"))
+            .unionByName(rows.select(*keys, F.col(time_col).alias("_at"), F.lit(None).cast(kind).alias("_event"),
+                                     F.struct(*rows.columns).alias("_row")))
+            .filter(F.col("_event").isNull() | F.col("_at").isNotNull()))
+    order_value = F.unix_micros("_at") if dict(both.dtypes)["_at"].startswith("timestamp") else F.col("_at")
+    staged = with_order_buckets(both, order_value, buckets, bounds)
+    # Of one time, events come before rows.
+    upto = (Window.partitionBy(*keys, BUCKET).orderBy("_at", F.col("_row").isNotNull(), "_event")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = staged.withColumn("_found", F.last("_event", ignorenulls=True).over(upto)).filter(F.col("_row").isNotNull())
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (staged.groupBy(*keys, BUCKET).agg(F.max("_event").alias("_last"))
+             .select(*keys, BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry")))
+    known = F.col("_at").isNotNull()
+    for key in keys:
+        known &= F.col(key).isNotNull()
+    return (inner.withColumn("_known", known).join(carry, [*keys, BUCKET], "left")
+            .select("_row.*", F.when(F.col("_known"), F.coalesce("_found", "_carry")).alias(name)))

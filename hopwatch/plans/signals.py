@@ -110,12 +110,17 @@ def publish_clean_readings(spark: SparkSession, data_dir: str, brokers: str | No
     return spark.read.parquet(f"{folder}/{topic}")
 
 
-def health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maximal runs of consecutive flagged readings per device."""
+def flagged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive flagged readings, with the reading that ended each."""
     bounds = seq_bounds(spark, data_dir)
     rolling = materialize(rolling_health(spark, data_dir, bounds=bounds)
                           .select("ip", "seq", "sent_at", "health_status"))
-    return H.health_episodes(rolling, bounds=bounds).select(
+    return H.health_episodes(rolling, bounds=bounds)
+
+
+def health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal runs of consecutive flagged readings per device."""
+    return flagged_runs(spark, data_dir).select(
         "ip", "start_seq", "end_seq", "readings", "start_sent_at", "end_sent_at")
 
 
