@@ -25,7 +25,7 @@ def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame |
                     history: DataFrame | None = None, idle_gap_seconds: float | None = None,
                     time_col: str = "sent_at", strength_below: float = 25.0, noise_above: float = 65.0,
                     buckets: int | None = None, bounds: tuple[int, int] | None = None,
-                    previous: bool = False, keep_history: bool = False) -> DataFrame:
+                    previous: bool = False) -> DataFrame:
     """Per reading: the device's last ``window`` signals, their means and the flag.
 
     ``readings`` needs ``ip``, ``seq``, ``signal_strength`` and ``signal_noise``;
@@ -34,9 +34,8 @@ def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame |
 
     ``previous`` adds ``previous_status``, the flag of the device's reading
     before (null for its first one; idle gaps don't count there), from a window
-    longer by one reading.  ``keep_history`` adds ``history``, the readings that
-    a later call needs to go on from this one: it takes them, one row per
-    device, as ``history`` (``ip``, ``history``).  ``seeds`` (``ip``,
+    longer by one reading.  ``history`` (``ip``, ``history``), one row per device,
+    gives readings that came before all of these, oldest first.  ``seeds`` (``ip``,
     ``signal_strength``, ``signal_noise``) gives a device one earlier reading
     that fills a place in its window.  With ``idle_gap_seconds``, a reading sent
     more than that long after the device's previous reading starts a fresh
@@ -57,7 +56,7 @@ def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame |
         seed = F.struct(F.lit(MIN_SEQ).cast("long").alias("seq"), F.col("signal_strength").cast("float").alias("s"),
                         F.col("signal_noise").cast("float").alias("n"), F.lit(None).cast("timestamp").alias("ts"))
         history = seeds.select("ip", F.array(seed).alias("history"))
-    reach = window + 1 if previous or keep_history else window
+    reach = window + 1 if previous else window
 
     def last(readings_col: Column, count: int) -> Column:
         return F.slice(readings_col, F.greatest(F.size(readings_col) - (count - 1), F.lit(1)), max(count, 0))
@@ -105,8 +104,6 @@ def rolling_signals(readings: DataFrame, window: int = 3, *, seeds: DataFrame |
         out = out.withColumn("_before", F.slice("_every", F.lit(1), F.size("_every") - 1))
         flag = flag_unhealthy(mean("_before", "s"), mean("_before", "n"), strength_below, noise_above)
         out = out.withColumn("previous_status", F.when(F.size("_before") > 0, flag)).drop("_before")
-    if keep_history:
-        out = out.withColumn("history", last(F.col("_every"), window))
     return out.drop("_e", "_win", "_carry", "_every", "_hist", BUCKET)
 
 

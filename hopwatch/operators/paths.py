@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from hopwatch.config import materialize
 from hopwatch.operators.graph import reach
 from hopwatch.operators.skew import spread_join
+from hopwatch.operators.topology import consecutive_pairs
 
 
 def route_steps(routes: DataFrame) -> DataFrame:
     """Distinct directed edges ``(src, dst)`` of the routes' paths, loops to the same address left out."""
-    n = F.size("path")
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                        lambda i: F.struct(F.get("path", i - 1).alias("src"), F.get("path", i).alias("dst")))
-    return routes.select(F.explode(F.array_distinct(pairs)).alias("e")).select("e.*").filter("src <> dst").distinct()
+    pairs = routes.select(F.explode(consecutive_pairs(F.col("path"))).alias("e"))
+    return pairs.select("e.*").filter("src <> dst").distinct()
 
 
 # ---------------------------------------------------------------- dominators

@@ -43,7 +43,8 @@ def route_lines(topology_lines: DataFrame) -> DataFrame:
         "line_id", F.get(path, 0).alias("first_hop"), path.alias("path"))
 
 
-def _pairs(path):
+def consecutive_pairs(path):
+    """Distinct structs ``(src, dst)`` of neighbours in an address array."""
     n = F.size(path)
     return F.array_distinct(F.filter(
         F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
@@ -59,7 +60,7 @@ def edges(topology_lines: DataFrame) -> DataFrame:
     An edge repeated inside one route counts once for it.
     """
     routes = with_path(distinct_routes(topology_lines))
-    per_route = routes.select(F.explode(_pairs(F.col("path"))).alias("e"), "lines")
+    per_route = routes.select(F.explode(consecutive_pairs(F.col("path"))).alias("e"), "lines")
     return (per_route.groupBy(F.col("e.src").alias("src"), F.col("e.dst").alias("dst"))
             .agg(F.count(F.lit(1)).alias("routes"), F.sum("lines").alias("lines")))
 
@@ -164,3 +165,11 @@ def map_points(routes: DataFrame, geo: DataFrame, health: DataFrame) -> DataFram
     return (points.join(known, "ip", "left")
             .select("route_id", F.col("position").cast("int").alias("position"), "ip",
                     "longitude", "latitude", "isp", "health_status"))
+
+
+def link_changes(stored: DataFrame, crossed: DataFrame) -> DataFrame:
+    """Every directed link with its ``status``: new, confirmed or (stored, but not crossed) unseen."""
+    known = stored.select("src", "dst", F.lit(True).alias("_stored"))
+    status = (F.when(F.col("traces").isNull(), "unseen").when(F.col("_stored"), "confirmed").otherwise("new"))
+    return known.join(crossed, ["src", "dst"], "full_outer").select(
+        "src", "dst", status.alias("status"), F.coalesce("traces", F.lit(0)).alias("traces"), "first_seen", "last_seen")

@@ -15,14 +15,16 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hopwatch.config import materialize
 from hopwatch.operators import merge as M
 from hopwatch.operators import readings as R
+from hopwatch.operators import traces as TR
 from hopwatch.operators.health import MIN_SEQ, rolling_signals
-from hopwatch.schemas import DEVICE_COLUMNS, HEALTH_COLUMNS, MESSAGE_SCHEMA
+from hopwatch.schemas import DEVICE_COLUMNS, HEALTH_COLUMNS, MESSAGE_SCHEMA, READING_COLUMNS
 from hopwatch.sources.tables import VersionedTable
 
 TOPICS = "signals_edge,signals_core"
@@ -58,14 +60,24 @@ def kafka_message_stream(spark: SparkSession, brokers: str, topics: str = TOPICS
     return broker_messages(reader.load())
 
 
+RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def file_record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Signal messages from broker records that arrive as Parquet files in ``folder``."""
+    return broker_messages(spark.readStream.schema(RECORD_SCHEMA).parquet(folder))
+
+
 def broker_messages(records: DataFrame) -> DataFrame:
     """Broker records as signal messages.
 
     Offsets say nothing about the order between partitions, and a device whose
     producer sends no key may use several.  ``seq`` is therefore made of the
-    broker's time in milliseconds and, below that, the offset.
+    broker's time, to the microsecond if it has them, and, below that, the last
+    twelve bits of the offset.
     """
-    seq = F.unix_millis("timestamp") * (1 << 20) + F.pmod(F.col("offset"), F.lit(1 << 20))
+    seq = (F.unix_millis("timestamp") * (1 << 22) + F.pmod(F.unix_micros("timestamp"), F.lit(1000)) * (1 << 12)
+           + F.pmod(F.col("offset"), F.lit(1 << 12)))
     return records.select(
         seq.alias("seq"), "topic", F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"), F.col("timestamp").alias("sent_at"))
@@ -103,6 +115,9 @@ def _start(writer, opts: RunOptions, name: str) -> StreamingQuery:
 Sink = Callable[[DataFrame, int], None]
 
 HISTORY_TYPE = "array<struct<seq:bigint,s:float,n:float,ts:timestamp>>"
+WINDOW = 3
+#: Readings kept per device; a late one is placed among them.
+KEPT = 20
 
 
 def device_state(base: DataFrame, seeded: bool = False) -> DataFrame:
@@ -117,6 +132,55 @@ def device_state(base: DataFrame, seeded: bool = False) -> DataFrame:
                        F.when(known, first).otherwise(F.array().cast(HISTORY_TYPE)).alias("history"))
 
 
+def _recent(before: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each device's last readings, oldest first, after ``readings`` were added to its state."""
+    new = readings.select("ip", F.struct("seq", "signal_strength", "signal_noise", "sent_at").alias("e"))
+    old = before.select("ip", F.explode("history").alias("e"))
+    newest = Window.partitionBy("ip").orderBy(F.desc("e.seq"))
+    return (old.union(new).withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= KEPT)
+            .groupBy("ip").agg(F.array_sort(F.collect_list("e")).cast(HISTORY_TYPE).alias("history")))
+
+
+@dataclass
+class _Placed:
+    """Readings of a micro-batch among those of earlier ones."""
+    #: With ``again``, true for earlier readings that follow a late one.
+    readings: DataFrame
+    #: ``ip`` and ``history``: what comes before the first of them.
+    history: DataFrame
+    too_late: DataFrame | None = None
+
+
+def _place(before: DataFrame, readings: DataFrame) -> _Placed:
+    """Find the late readings, and the earlier ones that must be judged again because of them.
+
+    A reading is too late if its device has sent so many since that those before it
+    are no longer kept.
+    """
+    known = before.filter(F.size("history") > 0)
+    new = readings.withColumn("again", F.lit(False))
+    first = readings.groupBy("ip").agg(F.min("seq").alias("first"))
+    late = materialize(known.join(first, "ip").filter(F.col("first") < F.col("seq")))
+    if late.isEmpty():
+        return _Placed(new, known.select("ip", "history"))
+    since = F.when(F.size("history") >= KEPT, F.get("history", F.lit(WINDOW - 1))["seq"])
+    marked = new.join(late.select("ip", since.alias("_since")), "ip", "left")
+    out = F.coalesce(F.col("seq") < F.col("_since"), F.lit(False))
+    new = marked.filter(~out).drop("_since")
+    # Without those too late, a device's first reading may be another one.
+    first = new.groupBy("ip").agg(F.min("seq").alias("first"))
+    late = late.drop("first").join(first, "ip")
+    again = (late.select(*[c for c in READING_COLUMNS if not c.startswith("signal_")], "first", F.explode("history").alias("e"))
+             .filter(F.col("e.seq") > F.col("first"))
+             .select("*", F.col("e.seq").alias("seq"), F.col("e.s").alias("signal_strength"),
+                     F.col("e.n").alias("signal_noise"), F.col("e.ts").alias("sent_at"), F.lit(True).alias("again"))
+             .drop("e", "first"))
+    history = (known.join(first, "ip", "left")
+               .select("ip", F.filter("history", lambda e: F.col("first").isNull() | (e["seq"] < F.col("first"))).alias("history"))
+               .filter(F.size("history") > 0))
+    return _Placed(new.unionByName(again, allowMissingColumns=True), history, marked.filter(out).drop("_since", "again"))
+
+
 def track_health(messages: DataFrame, opts: RunOptions, name: str, base: DataFrame, *sinks: Sink,
                  seeded: bool = False, idle_gap_seconds: float | None = None,
                  preview_rows: int = 0) -> StreamingQuery:
@@ -126,8 +190,12 @@ def track_health(messages: DataFrame, opts: RunOptions, name: str, base: DataFra
     signals with the last readings of earlier batches before it, and is handed
     to the ``sinks``.  Rejected messages are written to ``quarantine``.  The
     device table, with each device's last readings, is then written as a new
-    version to ``name``; a restart goes on from there.  Late readings count in
-    the order of ``seq`` like all others, however late.
+    version to ``name``; a restart goes on from there.
+
+    Readings count in the order of ``seq``.  One that arrives a batch or more late
+    is placed among the device's last ``KEPT`` readings, and those after it are
+    judged again: the sinks get them with ``again`` set, and the device table keeps
+    the newest reading.  One that comes later still is written to ``too_late``.
     """
     table = VersionedTable(messages.sparkSession, opts.output(name))
 
@@ -135,13 +203,21 @@ def track_health(messages: DataFrame, opts: RunOptions, name: str, base: DataFra
         before = device_state(base, seeded) if batch_id == 0 else table.read(batch_id - 1)
         parsed = R.parse_readings(batch).persist()
         R.rejected(parsed).write.mode("overwrite").parquet(f"{opts.output('quarantine')}/batch={batch_id}")
-        rows = rolling_signals(R.accepted(parsed), history=before.filter(F.size("history") > 0).select("ip", "history"),
-                               idle_gap_seconds=idle_gap_seconds, previous=True, keep_history=True).persist()
+        readings = R.accepted(parsed)
+        if batch_id == 0:
+            placed = _Placed(readings.withColumn("again", F.lit(False)), before.filter(F.size("history") > 0).select("ip", "history"))
+        else:
+            placed = _place(before, readings)
+        if placed.too_late is not None:
+            placed.too_late.write.mode("overwrite").parquet(f"{opts.output('too_late')}/batch={batch_id}")
+        rows = rolling_signals(placed.readings, WINDOW, history=placed.history, idle_gap_seconds=idle_gap_seconds,
+                               previous=True).persist()
         for sink in sinks:
             sink(rows, batch_id)
         if preview_rows:
             rows.select("seq", *DEVICE_COLUMNS).show(preview_rows, truncate=False)
-        latest = M.latest_per_key(rows, "ip", "seq", [*DEVICE_COLUMNS, "seq", "history"])
+        latest = (M.latest_per_key(rows, "ip", "seq", [*DEVICE_COLUMNS, "seq"])
+                  .join(_recent(before, rows.filter("NOT again")), "ip"))
         silent = before.join(latest.select("ip"), "ip", "left_anti")
         table.write(latest.unionByName(silent), batch_id)
         rows.unpersist()
@@ -157,14 +233,37 @@ def read_devices(spark: SparkSession, opts: RunOptions, name: str, base: DataFra
     return device_state(base) if version is None else table.read(version)
 
 
-def appended(path: str, *columns: str, keep: Column | None = None) -> Sink:
-    """A sink that adds the ``columns`` of the rows to ``keep`` to the table at ``path``."""
+#: Every column that :func:`appended` may write.
+APPENDED_SCHEMA = ("seq bigint, ip string, avg_strength float, strengths array<float>, avg_noise float, noises array<float>, "
+                   "health_status int, previous_status int, sent_at timestamp, routes bigint, valid boolean, batch bigint, "
+                   "again boolean")
+
+
+def appended(path: str, *columns: str, keep: Column | None = None,
+             enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Sink:
+    """A sink that adds the ``columns`` of the rows to ``keep`` to the table at ``path``.
+
+    Rows judged again are added apart from the others; :func:`read_appended` lets
+    them take the place of the earlier ones.
+    """
     def write(rows: DataFrame, batch_id: int) -> None:
-        kept = rows if keep is None else rows.filter(keep)
-        kept.select(*columns).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        valid = F.lit(True) if keep is None else keep
+        kept = enrich(rows.withColumn("valid", valid).filter("again OR valid"))
+        kept.select(*columns, "valid", "again").write.partitionBy("again").mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
+def read_appended(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The table that :func:`appended` wrote, each row as it was judged last."""
+    rows = spark.read.schema(APPENDED_SCHEMA).parquet(path)
+    first, again = rows.filter("NOT again"), rows.filter("again")
+    if again.isEmpty():
+        return first.select(*columns)
+    last = again.groupBy("seq").agg(F.max_by(F.struct("valid", *columns), "batch").alias("r"))
+    return (first.join(last, "seq", "left_anti").select(*columns)
+            .unionByName(last.filter("r.valid").select(*[F.col(f"r.{c}").alias(c) for c in columns])))
+
+
 def flag_changed() -> Column:
     """A reading whose flag differs from the device's last; a first reading if flagged."""
     return F.coalesce("previous_status", F.lit(0)) != F.col("health_status")
@@ -177,12 +276,9 @@ def turned_unhealthy() -> Column:
 
 def impact_alerts(path: str, routes_per_device: DataFrame) -> Sink:
     """A sink for alerts on devices that turn unhealthy, with the number of routes on them."""
-    def write(rows: DataFrame, batch_id: int) -> None:
-        turned = rows.filter(turned_unhealthy()).select("seq", "ip")
-        (turned.join(routes_per_device, "ip", "left")
-         .select("seq", "ip", F.coalesce("routes", F.lit(0)).alias("routes"))
-         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
-    return write
+    def with_routes(rows: DataFrame) -> DataFrame:
+        return rows.join(routes_per_device, "ip", "left").withColumn("routes", F.coalesce("routes", F.lit(0)))
+    return appended(path, "seq", "ip", "routes", keep=turned_unhealthy(), enrich=with_routes)
 
 
 def live_monitor(messages: DataFrame, opts: RunOptions, base: DataFrame, preview_rows: int = 10) -> StreamingQuery:
@@ -197,6 +293,51 @@ def live_monitor(messages: DataFrame, opts: RunOptions, base: DataFrame, preview
                         preview_rows=preview_rows)
 
 
+def monitor_report(spark: SparkSession, opts: RunOptions, base: DataFrame) -> DataFrame:
+    """Per device with readings, what :func:`live_monitor` has written: rows, alerts and current state."""
+    health = read_appended(spark, opts.output("health_events"), "ip", "health_status")
+    counts = health.groupBy("ip").agg(F.count("*").alias("readings"), F.count_if(F.col("health_status") == 1).alias("flagged"))
+    alerts = read_appended(spark, opts.output("alerts"), "ip").groupBy("ip").agg(F.count("*").alias("alerts"))
+    devices = read_devices(spark, opts, "devices", base).select("ip", "signal_strength", "signal_noise", "health_status")
+    return (counts.join(alerts, "ip", "left").join(devices, "ip")
+            .select("ip", "readings", "flagged", F.coalesce("alerts", F.lit(0)).alias("alerts"),
+                    "signal_strength", "signal_noise", "health_status"))
+
+
+# ---------------------------------------------------------------- topology
+
+TRACE_SCHEMA = "trace_id bigint, probe string, target string, started_at timestamp, output string"
+
+
+def track_links(traces: DataFrame, opts: RunOptions, name: str) -> StreamingQuery:
+    """Keep a table of the links that arriving traces cross: ``src, dst, traces, first_seen, last_seen``.
+
+    A re-delivered trace counts once, however much later it comes and also after a
+    restart: the ids seen are part of the stream's checkpoint.  After each
+    micro-batch the table is written as a new version to ``name``.
+    """
+    table = VersionedTable(traces.sparkSession, opts.output(name))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        links = TR.link_sightings(batch)
+        if batch_id > 0:
+            links = links.unionByName(table.read(batch_id - 1))
+        table.write(links.groupBy("src", "dst").agg(
+            F.sum("traces").alias("traces"), F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen")), batch_id)
+
+    return _start(traces.dropDuplicates(["trace_id"]).writeStream.foreachBatch(handle), opts, name)
+
+
+def read_links(spark: SparkSession, opts: RunOptions, name: str) -> DataFrame:
+    """The table that :func:`track_links` left; empty before its first micro-batch."""
+    table = VersionedTable(spark, opts.output(name))
+    version = table.latest()
+    if version is None:
+        return spark.createDataFrame([], "src string, dst string, traces bigint, first_seen timestamp, last_seen timestamp")
+    return table.read(version)
+
+
 def windowed_signals(messages: DataFrame, opts: RunOptions, size: str = "10 seconds",
                      slide: str = "2 seconds", lateness: str = "10 minutes") -> str:
     """Per device and sliding window of producer time: count and mean signals.

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hopwatch.operators import health as H
 from hopwatch.operators import merge as M
+from hopwatch.operators import readings as R
+from hopwatch.operators import topology as TP
 from hopwatch.plans import signals as S
 from hopwatch.plans import streams as ST
 from hopwatch.schemas import DEVICE_COLUMNS, DEVICE_SCHEMA, HEALTH_COLUMNS, MESSAGE_SCHEMA
@@ -74,20 +76,20 @@ def _stream_in_parts(spark, data_dir, restart_after, **kwargs):
 
 
 def _events(spark, opts):
-    return spark.read.parquet(opts.output("health_events")).select(*HEALTH_COLUMNS)
+    return J.read_appended(spark, opts.output("health_events"), *HEALTH_COLUMNS)
 
 
 def test_stream_survives_restart_and_batching(spark, small_dir):
     opts = _stream_in_parts(spark, small_dir, restart_after=1)
     same_rows(_events(spark, opts), S.rolling_signals(spark, small_dir))
     changes = H.health_changes(S.rolling_health(spark, small_dir)).select(*J.ALERT_COLUMNS)
-    same_rows(spark.read.parquet(opts.output("alerts")).select(*J.ALERT_COLUMNS), changes)
+    same_rows(J.read_appended(spark, opts.output("alerts"), *J.ALERT_COLUMNS), changes)
     # The first run ended with versions 0 and 1; the second wrote 2 and 3.
     assert sorted(os.listdir(opts.output("devices"))) == [f"version={k}" for k in range(4)]
 
 
 def test_no_python_in_the_tracking_plan(spark, small_dir):
-    rows = H.rolling_signals(S.accepted_readings(spark, small_dir), previous=True, keep_history=True)
+    rows = H.rolling_signals(S.accepted_readings(spark, small_dir), previous=True)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan
 
@@ -169,3 +171,59 @@ def test_windowed_signals_equal_batch_windows(spark, small_dir):
     w = want.join(late_windows, keep, "left_anti")
     same_rows(g, w)
     assert got.select(*keep).distinct().count() == got.count()
+
+
+def _arrive(spark, seqs, opts, base, *sinks, **kwargs):
+    """Readings of one device with the given places in the log, as one micro-batch of a restarted run."""
+    start = datetime(2026, 3, 3)
+    rows = [(seq, "signals_edge", None, f"10.0.0.1|a|b|c|1|2|d|e|{seq}|{20 + seq * 7 % 11}|{60 + seq * 5 % 13}",
+             start + timedelta(minutes=seq)) for seq in seqs]
+    landing = opts.output("landing")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    J.track_health(J.file_message_stream(spark, landing), opts, "devices", base,
+                   J.appended(opts.output("health_events"), *HEALTH_COLUMNS),
+                   J.appended(opts.output("alerts"), *J.ALERT_COLUMNS, keep=J.flag_changed()), *sinks, **kwargs)
+    return spark.read.parquet(landing)
+
+
+@pytest.mark.parametrize("batches", [[[1, 2, 4], [3]], [[5, 9], [1, 7], [8, 3, 12], [2], [4, 6, 10, 11]]])
+@pytest.mark.parametrize("idle", [None, 90])
+def test_late_readings_take_their_place(spark, batches, idle):
+    opts = J.RunOptions(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    none = spark.createDataFrame([], DEVICE_SCHEMA)
+    for seqs in batches:
+        messages = _arrive(spark, seqs, opts, none, idle_gap_seconds=idle)
+    want = H.rolling_signals(R.accepted_readings(messages), idle_gap_seconds=idle)
+    same_rows(_events(spark, opts), want.select(*HEALTH_COLUMNS))
+    same_rows(J.read_appended(spark, opts.output("alerts"), *J.ALERT_COLUMNS), H.health_changes(want).select(*J.ALERT_COLUMNS))
+    same_rows(J.read_devices(spark, opts, "devices", none).select(*DEVICE_COLUMNS),
+              M.apply_readings(none, want).select(*DEVICE_COLUMNS))
+
+
+def test_readings_that_come_too_late_are_reported(spark):
+    opts = J.RunOptions(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    none = spark.createDataFrame([], DEVICE_SCHEMA)
+    _arrive(spark, range(10, 50), opts, none)
+    _arrive(spark, [3, 33, 50], opts, none)
+    assert [r.seq for r in spark.read.parquet(opts.output("too_late")).collect()] == [3]
+    assert _events(spark, opts).count() == 42
+    assert J.read_devices(spark, opts, "devices", none).first().level == 50
+
+
+def test_links_of_traces_in_any_order_and_after_a_restart(spark):
+    def trace(k, *ips):
+        hops = "\n".join(f" {n} host ({ip})  1.0 ms" for n, ip in enumerate(ips, 1))
+        return k, "p", "t", datetime(2026, 3, k), f"traceroute to t (9.9.9.9)\n{hops}"
+    traces = [trace(1, "192.168.0.1", "a", "b"), trace(2, "192.168.0.1", "a", "c", "c", "a", "c"), trace(3, "x")]
+    stored = spark.createDataFrame([("localhost", "a"), ("a", "z")], "src string, dst string")
+    want = {("localhost", "a", "confirmed", 2, 1, 2), ("a", "b", "new", 1, 1, 1), ("a", "c", "new", 1, 2, 2),
+            ("c", "c", "new", 1, 2, 2), ("c", "a", "new", 1, 2, 2), ("a", "z", "unseen", 0, None, None)}
+    for order in ([[0], [1, 0, 2], [1]], [[1, 2], [0, 0]]):
+        opts = J.RunOptions(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        assert J.read_links(spark, opts, "links").count() == 0
+        for batch in order:
+            rows = [traces[k] for k in batch]
+            spark.createDataFrame(rows, J.TRACE_SCHEMA).coalesce(1).write.mode("append").parquet(opts.output("landing"))
+            J.track_links(spark.readStream.schema(J.TRACE_SCHEMA).parquet(opts.output("landing")), opts, "links")
+        got = TP.link_changes(stored, J.read_links(spark, opts, "links")).collect()
+        assert {(*r[:4], *[t and t.day for t in r[4:]]) for r in got} == want
