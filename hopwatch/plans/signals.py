@@ -14,6 +14,7 @@ from hopwatch.operators import health as H
 from hopwatch.operators import merge as M
 from hopwatch.operators import quality as Q
 from hopwatch.operators import readings as R
+from hopwatch.sinks.script import upsert_statements, write_script
 from hopwatch.sinks.topics import publish
 from hopwatch.schemas import DEVICE_COLUMNS, HEALTH_COLUMNS, READING_COLUMNS
 from hopwatch.sources import read_table
@@ -170,3 +171,20 @@ def device_flap_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     rolling = materialize(rolling_health(spark, data_dir, bounds=bounds)
                           .select("ip", "seq", "sent_at", "health_status"))
     return H.flap_rate(rolling, bounds=bounds).select("ip", "day", "readings", "flagged", "changes")
+
+
+def store_upsert_script(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The device changes that the readings bring, as upsert statements.
+
+    Writes the statements to ``<out_dir>/script`` and rows whose key is too long for
+    the store to ``<out_dir>/rejected``.
+    """
+    out_dir = out_dir or run_folder(spark, "upsert-script")
+    present = M.device_base(read_table(spark, data_dir, "device_status"))
+    # Devices without readings stay as they are.
+    latest = M.apply_readings(present.limit(0), rolling_health(spark, data_dir))
+    statements, rejected = upsert_statements(present, materialize(latest))
+    statements = materialize(statements)
+    write_script(statements, f"{out_dir}/script")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    return statements
