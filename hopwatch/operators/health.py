@@ -202,3 +202,31 @@ def flap_rate(rolling: DataFrame, buckets: int | None = None,
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(F.when(F.col("health_status") == 1, 1)).alias("flagged"),
                  F.count(F.when(changed, 1)).alias("changes")))
+
+
+def downtime(rolling: DataFrame) -> DataFrame:
+    """Per provider and UTC day: how long its devices were watched, and how long they were unhealthy.
+
+    By producer time, a reading's flag and provider hold until the device's next
+    reading, those of the last one until the latest time in the data.  Time over
+    midnight is split between the days.
+    """
+    micros = F.unix_micros("sent_at")
+    first, end = rolling.agg(F.min(micros), F.max(micros)).first()
+    # Backwards, so that the previous row is the next reading.
+    back = rolling.select("ip", "isp", "health_status", micros.alias("from"), (-micros).alias("_t"), (-F.col("seq")).alias("_seq"))
+    staged = with_order_buckets(back, F.col("_t"), bounds=(-(end or 0), -(first or 0)))
+    spans = previous_in_order(staged, ["ip"], ["_t", "_seq"], F.col("from"), "next")
+    until = F.coalesce("next", F.lit(end).cast("long"))
+    day = 86_400 * 1_000_000
+    days = F.sequence(F.floor(F.col("from") / day), F.floor((F.col("until") - 1) / day))
+    split = (spans.withColumn("until", until).filter(F.col("until") > F.col("from"))
+             .withColumn("day", F.explode(days))
+             .withColumn("time", F.least("until", (F.col("day") + 1) * day) - F.greatest("from", F.col("day") * day)))
+    seconds = F.lit(1_000_000.0)
+    return (split.groupBy("isp", "day", "ip")
+            .agg(F.sum("time").alias("time"), F.sum(F.when(F.col("health_status") == 1, F.col("time")).otherwise(0)).alias("bad"))
+            .groupBy("isp", "day").agg(F.count("*").alias("devices"), F.sum("time").alias("time"), F.sum("bad").alias("bad"))
+            .select("isp", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "devices",
+                    (F.col("time") / seconds).alias("observed_seconds"), (F.col("bad") / seconds).alias("unhealthy_seconds"),
+                    (F.col("bad") / F.col("time")).alias("unhealthy_share")))

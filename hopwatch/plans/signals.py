@@ -188,3 +188,8 @@ def store_upsert_script(spark: SparkSession, data_dir: str, out_dir: str | None
     write_script(statements, f"{out_dir}/script")
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return statements
+
+
+def provider_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and day, for how much of the time its devices were unhealthy."""
+    return H.downtime(materialize(rolling_health(spark, data_dir).select("ip", "isp", "seq", "sent_at", "health_status")))

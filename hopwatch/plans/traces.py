@@ -148,3 +148,8 @@ def first_host(body):
 def route_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and day: traces that followed it and their mean final-hop time."""
     return TR.latency_by_route_day(traces_with_hops(spark, data_dir))
+
+
+def trace_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where traces die, which devices should have answered next, and whether traces passed them since."""
+    return TR.break_points(traces_with_hops(spark, data_dir))
