@@ -117,3 +117,47 @@ def test_route_file_holds_the_routes(spark, odd_dir):
     lines = [r.value for r in spark.read.text(f"{folder}/text").collect()]
     assert sorted(lines) == sorted(r.route for r in routes.collect())
     assert spark.read.parquet(f"{folder}/malformed_lines").count() >= 0
+
+
+def test_upsert_script_replayed_in_any_order(spark):
+    import random
+    import re
+
+    from hopwatch.schemas import DEVICE_SCHEMA
+    from hopwatch.sinks.script import upsert_statements, write_script
+
+    # Made-up devices; texts hold quotes, backslashes, commas and line breaks.
+    def device(ip, org, level=3, strength=1.5):
+        return (ip, "Ç", "O'Dell", "a\\b", "1", "2", "I, 'J'", org, level, strength, 0.1, 1)
+    present = [device("10.0.0.1", "same"), device("10.0.0.2", "old"), device("10.0.0.3", None), device("10.0.0.9", "stays")]
+    wanted = [device("10.0.0.1", "same"), device("10.0.0.2", "new"), device("10.0.0.3", ""), device("10.0.0.4", "one\ntwo"),
+              device("1234567890123456", "long key")]
+    old, new = (spark.createDataFrame(rows, DEVICE_SCHEMA) for rows in (present, wanted))
+    statements, rejected = upsert_statements(old, new)
+    assert [r.ip for r in rejected.collect()] == ["1234567890123456"]
+    rows = statements.collect()
+    assert {(r.ip, r.action) for r in rows} == {("10.0.0.2", "update"), ("10.0.0.3", "update"), ("10.0.0.4", "insert")}
+    table = {r.ip: tuple(r) for r in old.collect()}
+    for r in random.Random(1).choices(rows, k=40):
+        inside = re.fullmatch(r"upsert into DEVICE_INFO values \((.*)\)", r.statement, re.S).group(1)
+        texts = [t.replace("''", "'").replace("\\\\", "\\") for t in re.findall(r"'((?:[^'\\]|''|\\\\)*)'(?:, |$)", inside)]
+        level, strength, noise, health = inside.rsplit(", ", 4)[1:]
+        table[texts[0]] = (*texts, int(level), float(strength), float(noise), int(health))
+    want = {r.ip: tuple(r) for r in old.collect()} | {r.ip: tuple(r) for r in new.collect() if len(r.ip) < 16}
+    assert {k: [str(x)[:9] for x in v] for k, v in table.items()} == {k: [str(x)[:9] for x in v] for k, v in want.items()}
+    folder = os.path.join(fresh("script-"), "out")
+    write_script(statements, folder)
+    assert sum(r.value.endswith(");") for r in spark.read.text(folder).collect()) == 3
+
+
+def test_late_reading_leaves_the_newer_row_in_the_store(spark):
+    from hopwatch.schemas import DEVICE_SCHEMA
+    from hopwatch.streaming import jobs as J
+    from tests.test_streaming import _arrive
+    url, props = "jdbc:derby:memory:late_check;create=true", {"driver": ST.DERBY_DRIVER}
+    none = spark.createDataFrame([], DEVICE_SCHEMA)
+    JS.create_device_table(none, url, "T", props)
+    opts = J.RunOptions(fresh("run-"))
+    for seqs in ([1, 2, 4], [3]):
+        _arrive(spark, seqs, opts, none, JS.device_store_writer(url, "T", props, opts.output("rejects")))
+    assert [r.level for r in JS.read_device_table(spark, url, "T", props).collect()] == [4]
