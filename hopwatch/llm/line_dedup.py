@@ -1,9 +1,10 @@
 """Delete blocks of lines that a document shares with an earlier one.
 
-Documents meet through the lines they share.  For a rare line all its documents
-meet; for a frequent one each meets the first document that has it, so that the
-number of pairs follows the number of lines.  Each pair is aligned by patience
-diff, and the blocks that align are deleted from the later document.
+Documents meet through the passages they share: lines, or neighbouring short lines
+that together have enough words to count.  Each meets the first document that has
+the passage, so the number of pairs follows the number of lines, however many
+documents share one.  Each pair is aligned by patience diff, again and again until
+no shared passage is left, and the blocks that align are deleted from the later one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,7 @@ from hopwatch.llm.text import staged, word_count
 
 #: ASCII white space, which does not count at the ends of a line.
 WHITE = " \t\n\v\f\r"
-#: A line in at most this many documents is rare.
-RARE = 8
+ODD = 0x9E3779B97F4A7C15
 
 
 def patience_matches(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
@@ -66,7 +67,7 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def shared_blocks(later: list[int], earlier: list[int], sizes: list[int], least_words: int) -> list[int]:
+def _aligned_blocks(later: list, earlier: list[int], sizes: list[int], least_words: int) -> list[int]:
     """Places in ``later`` of aligned blocks that hold ``least_words`` words or more."""
     out, block, last = [], [], None
     for i, j in [*patience_matches(later, earlier), (-1, -1)]:
@@ -79,13 +80,66 @@ def shared_blocks(later: list[int], earlier: list[int], sizes: list[int], least_
     return out
 
 
+def passages(sizes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest passages with enough words from, and up to, each line.
+
+    Every line of a longer passage lies in one of them.
+    """
+    words = np.r_[0, np.cumsum(sizes)]
+    at = np.flatnonzero(sizes)
+    ends = np.searchsorted(words, words[at] + least_words)
+    starts = np.searchsorted(words, words[at + 1] - least_words, side="right") - 1
+    spans = np.concatenate([np.c_[at, ends], np.c_[starts, at + 1]])
+    spans = np.unique(spans[(spans[:, 0] >= 0) & (spans[:, 1] <= len(sizes))], axis=0)
+    return spans[:, 0], spans[:, 1]
+
+
+def shared_blocks(later: list[int], earlier: list[int], sizes: list[int], least_words: int) -> list[int]:
+    """Places in ``later`` of all blocks of ``least_words`` words or more that ``earlier`` has too."""
+    rest, out = list(later), []
+    while found := _aligned_blocks(rest, earlier, sizes, least_words):
+        out += found
+        for k in found:
+            rest[k] = None
+    known = set(earlier)
+    if any(size and line in known for line, size in zip(rest, sizes, strict=True)):
+        # Patience diff has no anchor in lines that one of the two repeats.
+        words = dict(zip(later, sizes, strict=True))
+        known = {tuple(earlier[a:b]) for a, b in zip(*passages(np.array([words.get(x, least_words) for x in earlier]), least_words),
+                                                     strict=True)}
+        out += {k for a, b in zip(*passages(np.array(sizes), least_words), strict=True)
+                if tuple(rest[a:b]) in known for k in range(a, b)}
+    return out
+
+
+def _passage_keys(least_words: int):
+    """Hashes of each document's passages."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = [], []
+            for k, (lines, sizes) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
+                hashes = lines.values.to_numpy().view(np.uint64)
+                # Sums of hashes times powers of an odd number tell the hash of any run of lines.
+                power = np.cumprod(np.full(len(hashes), ODD, np.uint64))
+                back = np.cumprod(np.full(len(hashes), pow(ODD, -1, 1 << 64), np.uint64))
+                sums = np.r_[np.uint64(0), np.cumsum(hashes * power)]
+                start, end = passages(sizes.values.to_numpy(), least_words)
+                found = np.unique((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
+                ids.append(np.full(len(found), k))
+                keys.append(found.view(np.int64))
+            if ids:
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(ids))),
+                                                  pa.array(np.concatenate(keys))], ["id", "passage"])
+    return run
+
+
 def remove_shared_lines(docs: DataFrame, least_words: int = 5, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """``docs`` with shared blocks deleted from ``text_col``; adds ``n_lines`` and ``n_removed``.
 
     Lines are equal if they are so without the white space around them.  Of the
     documents that share a line, the one with the smallest id keeps it.  Blocks
-    of fewer than ``least_words`` words stay.  A text that loses all its lines is
+    of fewer than ``least_words`` words stay; all others go, in whatever order.  A text that loses all its lines is
     empty.  Null texts, rows without id, and lines repeated within a document or
     between rows of one id stay as they are.
     """
@@ -95,18 +149,10 @@ def remove_shared_lines(docs: DataFrame, least_words: int = 5, id_col: str = "do
                    .select(F.col(id_col).alias("id"),
                            F.transform(raw, lambda x: F.xxhash64(F.btrim(x, F.lit(WHITE)))).alias("lines"),
                            F.transform(raw, lambda x: word_count(x).cast("int")).alias("sizes")), "lines")
-    held = (lines.select("id", F.explode(F.arrays_zip("lines", "sizes")).alias("x"))
-            .filter("x.sizes > 0").select("id", F.col("x.lines").alias("line")).distinct())
-    counted = staged(held.groupBy("line").agg(F.count("*").alias("holders"), F.min("id").alias("first"))
-                     .filter("holders > 1"), "shared-lines")
-    shared = staged(held.join(counted, "line"), "line-holders")
-    rare = shared.filter(F.col("holders") <= RARE)
-    partners = rare.groupBy("line").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    pairs = (shared.filter((F.col("holders") > RARE) & (F.col("id") > F.col("first")))
-             .select("id", F.col("first").alias("earlier"))
-             .union(partners.select(F.explode("ids").alias("id"), "ids")
-                    .select("id", F.explode(F.filter("ids", lambda e: e < F.col("id"))).alias("earlier")))
-             .distinct())
+    id_type = lines.schema["id"].dataType.simpleString()
+    held = staged(lines.mapInArrow(_passage_keys(least_words), f"id {id_type}, passage long"), "passages")
+    first = held.groupBy("passage").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).filter("last > earlier")
+    pairs = held.join(first, "passage").filter("id > earlier").select("id", "earlier").distinct()
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,18 +161,19 @@ def remove_shared_lines(docs: DataFrame, least_words: int = 5, id_col: str = "do
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
                                              ["id", "places"])
 
-    id_type = lines.schema["id"].dataType.simpleString()
     places = (pairs.join(lines, "id")
               .join(lines.select(F.col("id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
               .select("id", "lines", "earlier_lines", "sizes")
               .mapInArrow(aligned, f"id {id_type}, places array<int>")
               .select("id", F.explode("places").alias("place")))
     removed = staged(places.groupBy("id").agg(F.collect_set("place").alias("places")), "removed-lines")
-    kept = F.array_join(F.filter(raw, lambda x, i: ~F.array_contains("_places", i)), "\n")
+    raw = F.split("text", "\n")
+    kept = F.array_join(F.filter(raw, lambda x, i: ~F.array_contains("places", i)), "\n")
     # By sort-merge join at every size, so that what is moved grows evenly with the input.
-    return (docs.join(removed.select(F.col("id").alias("_id"), F.col("places").alias("_places")).hint("merge"),
-                      F.col(id_col) == F.col("_id"), "left")
-            .withColumn("n_lines", F.coalesce(F.size(raw), F.lit(0)))
-            .withColumn("n_removed", F.coalesce(F.size("_places"), F.lit(0)))
-            .withColumn(text_col, F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(kept))
-            .drop("_id", "_places"))
+    # The columns of docs travel as one, so that none can clash with a helper.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(kept)
+    return (rows.join(removed.hint("merge"), "id", "left")
+            .select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns],
+                    F.coalesce(F.size(raw), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size("places"), F.lit(0)).alias("n_removed")))
