@@ -128,7 +128,7 @@ def test_upsert_script_replayed_in_any_order(spark):
 
     # Made-up devices; texts hold quotes, backslashes, commas and line breaks.
     def device(ip, org, level=3, strength=1.5):
-        return (ip, "Ç", "O'Dell", "a\\b", "1", "2", "I, 'J'", org, level, strength, 0.1, 1)
+        return (ip, "Ç", "O'Dell", "a\\b", "1", "2", "I, 'J'", org, level, strength, 0.5, 1)
     present = [device("10.0.0.1", "same"), device("10.0.0.2", "old"), device("10.0.0.3", None), device("10.0.0.9", "stays")]
     wanted = [device("10.0.0.1", "same"), device("10.0.0.2", "new"), device("10.0.0.3", ""), device("10.0.0.4", "one\ntwo"),
               device("1234567890123456", "long key")]
