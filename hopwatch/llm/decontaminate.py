@@ -20,6 +20,8 @@ WINDOW = 5
 LEAST_PLAIN = 3
 #: Characters from the private use area mark names and units; numbers need no mark.
 NAME, UNIT = "\ue002", "\ue003"
+#: Marks a capitalised word at the start of a sentence until it is clear whether it is a name.
+FIRST = "\ue004"
 #: Units of measurement that may follow a number.
 UNITS = ("km", "cm", "mm", "m", "kg", "mg", "g", "lb", "lbs", "oz", "ft", "in", "mi", "mph", "l", "ml",
          "s", "ms", "min", "h", "hours", "minutes", "seconds", "days", "weeks", "months", "years",
@@ -29,13 +31,27 @@ UNITS = ("km", "cm", "mm", "m", "kg", "mg", "g", "lb", "lbs", "oz", "ft", "in",
 def marked_words(text: Column) -> Column:
     """The words of ``text`` in lower case, names and units with their mark.
 
-    A name is a capitalised word after a lower-case word or a comma: the first
-    word of a sentence counts as an ordinary one.  Separators within numbers go.
+    A name is a capitalised word after a lower-case word or a comma, and the same
+    word at the start of a sentence.  Words in capitals are ordinary ones.
+    Separators within numbers go.
     """
     out = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[0-9])[.,](?=[0-9])", "")
     out = F.regexp_replace(out, rf"(?<=[0-9])\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {UNIT}$1")
-    out = F.regexp_replace(out, r"(?<=[\p{Ll},] )(?=\p{Lu})", NAME)
-    return F.filter(F.split(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}]+"), lambda w: w != "")
+    out = F.regexp_replace(out, r"(?<=[\p{Ll},]\s)(?=\p{Lu}\p{Ll})", NAME)
+    out = F.regexp_replace(out, rf"(?<![\p{{L}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})", FIRST)
+    words = F.filter(F.split(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}{FIRST}]+"), lambda w: w != "")
+
+    def settled(found: Column) -> Column:
+        names = F.array_distinct(F.filter(found, lambda w: w.startswith(NAME)))
+        return F.transform(found, lambda w: F.when(~w.startswith(FIRST), w).when(
+            F.array_contains(names, F.concat(F.lit(NAME), F.substring(w, 2, 1 << 20))),
+            F.concat(F.lit(NAME), F.substring(w, 2, 1 << 20))).otherwise(F.substring(w, 2, 1 << 20)))
+    return F.get(F.transform(F.array(words), settled), 0)
+
+
+def _bare(word: Column) -> Column:
+    """A word without its mark."""
+    return F.translate(word, NAME + UNIT, "")
 
 
 def template(words: Column) -> Column:
@@ -69,16 +85,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8, id_c
                    .withColumn("codes", template(F.col("words"))), "benchmark-words")
     plain = F.size(F.filter(F.slice("codes", F.col("pos") + 1, WINDOW), lambda c: c >= 0))
     # A written table has a known size: Spark sends a small one to all tasks and moves no windows.
-    wanted = staged(_windows(items).join(items.drop("words"), "id")
-                    .filter(plain >= LEAST_PLAIN)
-                    .select(F.col("id").alias("item"), F.col("pos").alias("item_pos"), "hash"), "benchmark-windows")
-    totals = wanted.groupBy("item").agg(F.countDistinct("hash").alias("windows"))
+    wanted = (_windows(items).join(items.drop("words"), "id").filter(plain >= LEAST_PLAIN)
+              .select(F.col("id").alias("item"), F.col("pos").alias("item_pos"), "hash"))
+    # In a copy without capitals, or all in capitals, names are ordinary words.
+    named = F.transform("words", lambda w: F.when(w.startswith(NAME), _bare(w)).otherwise(w))
+    as_written = (_windows(items.select("id", template(named).alias("codes")))
+                  .select(F.col("id").alias("item"), F.col("pos").alias("item_pos"), "hash"))
+    places = wanted.select("item", "item_pos")
+    kept = as_written.join(places.toDF("_item", "_pos"), F.col("item").eqNullSafe(F.col("_item"))
+                           & (F.col("item_pos") == F.col("_pos")), "left_semi")
+    wanted = staged(wanted.union(kept).distinct(), "benchmark-windows")
+    totals = wanted.groupBy("item").agg(F.countDistinct("item_pos").alias("windows"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = (_windows(texts.select("id", template(marked_words(F.col("text"))).alias("codes")))
              .join(wanted, "hash"))
     # Windows of one copy of an item lie at one distance between the two places.
     copies = materialize(found.groupBy("id", "item", (F.col("pos") - F.col("item_pos")).alias("shift"))
-                         .agg(F.collect_set("hash").alias("hashes"), F.min("item_pos").alias("first"),
+                         .agg(F.collect_set("item_pos").alias("places"), F.min("item_pos").alias("first"),
                               F.max("item_pos").alias("last")))
     pairs = _share(copies, totals, least_share).select("id", "item")
     likely = materialize(copies.join(pairs.withColumnRenamed("id", "pair_id").withColumnRenamed("item", "pair_item"),
@@ -98,7 +121,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8, id_c
                .withColumn("values", F.array_distinct(values))
                .withColumn("consistent", F.size("values") == F.size(F.array_distinct(
                    F.transform("values", lambda v: v["asked"]))))
-               .withColumn("verbatim", F.forall("values", lambda v: v["asked"].eqNullSafe(v["given"])))
+               .withColumn("verbatim", F.forall("values", lambda v: _bare(v["asked"]).eqNullSafe(_bare(v["given"]))))
                .filter("consistent"))
     return _share(checked, totals, least_share).withColumnsRenamed({"id": id_col, "item": item_col})
 
@@ -106,7 +129,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8, id_c
 def _share(copies: DataFrame, totals: DataFrame, least: float) -> DataFrame:
     verbatim = F.max("verbatim") if "verbatim" in copies.columns else F.lit(None)
     return (copies.groupBy("id", "item")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("hashes")))).alias("found"),
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),
                  verbatim.alias("verbatim"))
             .join(totals.withColumnRenamed("item", "total_item"), F.col("item").eqNullSafe(F.col("total_item")))
             .withColumn("share", F.col("found") / F.col("windows"))

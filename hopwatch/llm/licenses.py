@@ -17,6 +17,8 @@ HOLDER = r"\S++(?: \S++){0,24}?"
 #: How a notice starts, up to the name of the licence.
 UNDER_HEAD = "(?:licensed|released|distributed|published|available|provided) under "
 UNDER = UNDER_HEAD + "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+#: A notice does not count after these words.
+DENIED = r"(?<!\b(?:not|never|no longer|isn t)\s)"
 #: How the notices of the GNU licences start, and how they go on after the licence's name.
 GNU_TERMS = "you can redistribute it and or modify it under the terms of the "
 GNU_PUBLISHED = " as published by the free software foundation"
@@ -99,6 +101,16 @@ for _key, _later, _, _short, _kind, _version in GNU:
     SENTENCES[f"{_key}-text"] = [f"gnu {_kind} public license version {_version} (?:[0-9]+ )?(?:february|june|november) "
                                  "(?:1989|1991|1999|2007)"]
 
+#: Short names by which notices of few words call a licence.
+SHORT_NAMES = {
+    "mit-notice": "mit", "isc-notice": "isc", "zlib-notice": "zlib", "apache-notice": "apache(?: license)?(?: version | v ?| |-)2.0",
+    "bsd3-notice": "(?:bsd-3-clause|bsd 3-clause|3-clause bsd)", "bsd2-notice": "(?:bsd-2-clause|bsd 2-clause|2-clause bsd)",
+    "mpl2-notice": "(?:mozilla public license|mpl)(?: version | v ?| |-)2.0",
+    **{f"{key}-notice": f"(?:gnu )?{short}(?:v|-| v?){version}(?:.0)?(?:-only)?" for key, _, _, short, _, version in GNU}}
+for _key, _short in SHORT_NAMES.items():
+    SENTENCES[_key] = [*SENTENCES[_key], f"{UNDER}{_short}(?: license)?", f"is {_short} licensed",
+                       f"\nlicense {_short}(?: license)?\n"]
+
 #: Creative Commons licences by their short names, with the full ones.
 CREATIVE_COMMONS = {
     "by": "attribution", "by-sa": "attribution-sharealike", "by-nc": "attribution-noncommercial",
@@ -201,7 +213,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for form, _ in forms:
         groups.setdefault(UNDER_HEAD if form.startswith(UNDER_HEAD) else form.partition(" ")[0] if form[0].isalnum() else "",
                           []).append(_pattern(form))
-    anywhere = r"\s(?:" + "|".join(f"(?={_gaps(head)})(?:{'|'.join(group)})" for head, group in groups.items()) + ")"
+    anywhere = r"\s(?:" + "|".join(f"(?={_gaps(head)}){DENIED if head == UNDER_HEAD else ''}(?:{'|'.join(group)})"
+                                   for head, group in groups.items()) + ")"
 
     def name_of(found: Column) -> Column:
         return F.coalesce(*(F.when(F.concat(F.lit("\n"), F.ltrim(found), F.lit("\n")).rlike(rf"^\n+{_pattern(form)}\n$"), F.lit(name))

@@ -151,7 +151,9 @@ def remove_shared_lines(docs: DataFrame, least_words: int = 5, id_col: str = "do
                            F.transform(raw, lambda x: word_count(x).cast("int")).alias("sizes")), "lines")
     id_type = lines.schema["id"].dataType.simpleString()
     held = staged(lines.mapInArrow(_passage_keys(least_words), f"id {id_type}, passage long"), "passages")
-    first = held.groupBy("passage").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).filter("last > earlier")
+    # Written first, so that Spark can split a passage that very many documents have.
+    first = staged(held.groupBy("passage").agg(F.min("id").alias("earlier"), F.max("id").alias("last"))
+                   .filter("last > earlier"), "first-holders")
     pairs = held.join(first, "passage").filter("id > earlier").select("id", "earlier").distinct()
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -339,9 +339,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
     compared = (windows.join(again, ["key", "window"]).groupBy("key", "around")
                 .agg(F.max("back").alias("back"), (length - F.min("back")).alias("forth")))
     single = sorted_out.join(open_keys, "key", "left_anti").unionByName(compared)
-    reach = (seen.join(single, ["key", "around"], "left")
-             .filter((F.col("copies") > 1) | F.col("back").isNotNull())
-             .select("key", "around", "back", "forth", (F.col("copies") > 1).alias("whole")))
+    # Written first, so that Spark can split surroundings that very many places have.
+    reach = staged(seen.join(single, ["key", "around"], "left")
+                   .filter((F.col("copies") > 1) | F.col("back").isNotNull())
+                   .select("key", "around", "back", "forth", (F.col("copies") > 1).alias("whole")), "reaches-by-surroundings")
     whole = F.col("whole")
     spans = (found.join(reach, ["key", "around"])
              .withColumn("start", F.when(whole, F.greatest(F.lit(0), F.col("place") - length + GRAM))

@@ -104,3 +104,11 @@ def test_old_columns_are_replaced(documents):
     docs = documents([MIT]).withColumnRenamed("lang", "licenses")
     assert scan_licenses(docs).first()["licenses"] == ["MIT"]
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_short_notices_and_denials(documents):
+    cases = {"License: MIT": ["MIT"], "This project is MIT licensed.": ["MIT"], "Licensed under the Apache License 2.0.": ["Apache-2.0"],
+             "Licensed under Apache-2.0": ["Apache-2.0"], "License: GPLv3": ["GPL-3.0-only"], "licence: BSD-3-Clause\nmore": ["BSD-3-Clause"],
+             "This is not released under the MIT License.": [], "It isn't licensed under the MIT License": [],
+             "The license mitigates risk. We go mit licensed drivers.": []}
+    assert found(documents, list(cases)) == list(cases.values())
