@@ -58,6 +58,10 @@ def _exact_sum(x: Column) -> Column:
     return F.sum(x.cast("decimal(34,6)")).cast("double")
 
 
+#: Steps in which documents of a source get one more copy.
+TURNS = 4096
+
+
 def _duals(cells: DataFrame, max_rate: float) -> DataFrame:
     """The dual of each source: Newton steps, kept inside a shrinking bracket."""
     log_cap = math.log(max_rate)
@@ -109,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     of one source and size are told apart by a hash of their id; a rerun picks
     the same ones.  Repeated rows get the same copies.  Documents without
     words are taken once and add nothing.  An empty table gives an empty mix.
-    ``docs`` is read twice.
+    ``docs`` is read three times.
     """
     added = ("source_size", "target", "rate", "copies", "taken")
     docs = docs.drop(*added)
@@ -133,17 +137,39 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
              .withColumn("passed", passed)
              .withColumn("extra", (F.col("passed") - F.coalesce(F.lag("passed").over(up_to), F.lit(0)))
                          / F.col("docs"))
-             .select("key", F.col("size").alias("cell_size"), "rate", "whole", "extra"))
+             .select(F.col("key").alias("_cell_key"), F.col("size").alias("_cell_size"), "rate", F.col("whole").alias("_whole"),
+                     F.col("extra").alias("_extra")))
     joined = (docs.withColumn("_key", key)
-              .join(rated.withColumnRenamed("key", "_cell_key"),
-                    (F.col("_key") == F.col("_cell_key")) & (F.col("size") == F.col("cell_size")), "left")
-              .drop("_cell_key", "cell_size")
+              .join(rated, (F.col("_key") == F.col("_cell_key")) & (F.col("size") == F.col("_cell_size")), "left")
+              .drop("_cell_key", "_cell_size")
               .join(targets.select(F.col("key").alias("_key"), "source_size", "target"), "_key")
               .drop("_key"))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
+    # How soon a document gets one more copy: at 0 on average, never beyond the greatest rate.
+    turn = F.when((F.col("size") > 0) & (F.col("_whole") < max_rate), F.floor((draw - F.col("_extra")) * TURNS)).cast("int")
+    joined = joined.withColumn("_turn", turn)
+    last = _last_turns(joined.select(key.alias("key"), "size", F.col("_whole").alias("whole"), "target", "_turn"))
     copies = F.when(F.col("size") == 0, 1).otherwise(
-        F.col("whole") + F.when(draw < F.col("extra"), 1).otherwise(0)).cast("long")
-    return (joined.withColumn("rate", F.coalesce("rate", F.lit(1.0)))
+        F.col("_whole") + F.when(F.col("_turn") <= F.col("_last"), 1).otherwise(0)).cast("long")
+    return (joined.withColumn("_key", key).join(last.select(F.col("key").alias("_key"), F.col("last").alias("_last")), "_key", "left")
+            .withColumn("rate", F.coalesce("rate", F.lit(1.0)))
             .withColumn("copies", copies)
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .drop("whole", "extra"))
+            .drop("_whole", "_extra", "_turn", "_last", "_key"))
+
+
+def _last_turns(docs: DataFrame) -> DataFrame:
+    """``key`` and ``last``: the turn up to which the source's words come nearest to its target.
+
+    Draws even out over many documents; in a source of few they may not.  The work
+    is on one row per source and turn.
+    """
+    sums = materialize(docs.filter("size > 0").groupBy("key", "target", F.coalesce("_turn", F.lit(TURNS + 1)).alias("turn"))
+                       .agg(F.sum(F.col("size") * F.col("whole")).alias("sure"), F.sum("size").alias("words")))
+    source = Window.partitionBy("key")
+    up_to = source.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    none = sums.groupBy("key").agg(F.first("target").alias("target"), F.sum("sure").alias("taken")).withColumn("turn", F.lit(-TURNS - 1))
+    some = (sums.withColumn("taken", F.sum("sure").over(source) + F.sum("words").over(up_to)).filter(F.col("turn") <= TURNS)
+            .select("key", "target", "taken", "turn"))
+    return (none.unionByName(some).groupBy("key")
+            .agg(F.min_by("turn", F.struct(F.abs(F.col("taken") - F.col("target")), F.abs("turn"))).alias("last")))

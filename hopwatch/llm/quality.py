@@ -1,9 +1,8 @@
 """Score documents by two classifiers that teach each other.
 
 One classifier sees a document's words, the other its metadata: language,
-source, length and layout.  In each round both label a pool of unlabelled
-documents, and what one is sure of becomes training data for the other.  At the
-end their scores are weighed against each other on labelled documents held back
+source, length and layout.  In each round both label all unlabelled documents, and
+a sample of what one is sure of becomes training data for the other.  At the end their scores are weighed against each other on labelled documents held back
 for that, which also makes the combined score a probability.
 """
 
@@ -19,11 +18,13 @@ from pyspark.sql import functions as F
 
 from hopwatch.llm.text import staged
 
-#: Labelled and unlabelled documents that training uses at most.
-LABELLED_ROWS, POOL_ROWS = 20_000, 10_000
+#: Labelled documents that a view learns from at most, and those of each label that the other view adds.
+LABELLED_ROWS, TAUGHT_ROWS = 20_000, 2_000
 ROUNDS = 2
-#: A label is passed to the other view from this probability on, at this weight.
-SURE, TAUGHT_WEIGHT = 0.98, 0.25
+#: A view passes on a label from the least of these probabilities on at which this share proves right.
+PROBABILITIES, TRUSTED = (0.8, 0.9, 0.95, 0.98, 0.99), 0.95
+#: Weight of a label that was passed on.
+TAUGHT_WEIGHT = 0.25
 METADATA_FEATURES = 1 << 8
 #: Words that the first view knows: at most so many, each in so many training documents at least, and with
 #: a difference between good and other documents of so many standard errors.
@@ -89,14 +90,45 @@ def _telling_words(taught: DataFrame) -> CountVectorizerModel:
                                                 outputCol=VIEWS[0]).setBinary(True)
 
 
-def _lessons(model: LogisticRegressionModel, view: str, pool: DataFrame, tests: DataFrame) -> DataFrame:
-    """What ``model`` is sure of in ``pool``, for each label that it is right to be sure of in ``tests``."""
-    guess = F.when(F.col("p") >= SURE, 1.0).when(F.col("p") <= 1 - SURE, 0.0)
-    right = {r["guess"] for r in _probability(model, tests, view, "p").groupBy(guess.alias("guess"))
-             .agg(F.avg((F.col("label") == guess).cast("double")).alias("share")).collect()
-             if r["guess"] is not None and r["share"] >= SURE}
-    said = _probability(model, pool, view, "p").withColumn("label", guess)
-    return said.filter(F.col("label").isin(*right) if right else F.lit(False)).drop("p")
+def _trusted(model: LogisticRegressionModel, view: str, tests: DataFrame) -> dict[float, float]:
+    """For each label that ``model`` can be trusted with, the probability from which on it is."""
+    p = _probability(model, tests, view, "p").select("label", "p")
+    out = {}
+    for label in (1.0, 0.0):
+        said = F.col("p") if label else 1 - F.col("p")
+        shares = p.agg(*[F.avg(F.when(said >= least, (F.col("label") == label).cast("double"))).alias(str(k))
+                         for k, least in enumerate(PROBABILITIES)]).first()
+        good = [least for least, share in zip(PROBABILITIES, shares, strict=True) if share is not None and share >= TRUSTED]
+        if good:
+            out[label] = good[0]
+    return out
+
+
+def _lessons(views: dict[str, LogisticRegressionModel], unlabelled: DataFrame, tests: DataFrame, words: CountVectorizerModel,
+             id_col: str, text_col: str, salt: int) -> dict[str, DataFrame]:
+    """By view, documents with labels that the other view is sure of.
+
+    Both views label every document in one pass, which keeps an id and two labels.
+    The lessons are a sample of these, so that views are fitted on a bounded number.
+    """
+    said = words.transform(_features(unlabelled, text_col))
+    for view, model in views.items():
+        least = _trusted(model, view, tests)
+        said = _probability(model, said, view, f"p_{view}").withColumn(f"says_{view}", F.coalesce(
+            F.when(F.col(f"p_{view}") >= least.get(1.0, 2), 1.0), F.when(1 - F.col(f"p_{view}") >= least.get(0.0, 2), 0.0)))
+    said = staged(said.select(id_col, *(f"says_{view}" for view in views)), "labels-by-view")
+    order = F.xxhash64(id_col, F.lit(f"lesson {salt}"))
+    picked = None
+    for view, other in (VIEWS, VIEWS[::-1]):
+        for label in (1.0, 0.0):
+            some = (said.filter(F.col(f"says_{view}") == label).orderBy(order).limit(TAUGHT_ROWS)
+                    .select(id_col, F.lit(other).alias("learner"), F.lit(label).alias("label")))
+            picked = some if picked is None else picked.unionByName(some)
+    # At most TAUGHT_ROWS rows for each view and label.
+    rows = unlabelled.join(F.broadcast(picked), id_col)
+    taught = staged(words.transform(_features(rows, text_col)).select("learner", "label", *VIEWS)
+                    .withColumn("weight", F.lit(TAUGHT_WEIGHT)), "lessons")
+    return {view: taught.filter(F.col("learner") == view).drop("learner") for view in VIEWS}
 
 
 def _probability(model: LogisticRegressionModel, rows: DataFrame, features: str, name: str) -> DataFrame:
@@ -119,29 +151,25 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit the two views and their combination; None if no document is labelled.
 
     ``labels`` has the id and ``label``: 1.0 for documents fit for training and
-    0.0 for others; null labels are left out.  Up to ``LABELLED_ROWS`` labelled and
-    ``POOL_ROWS`` unlabelled documents are used, picked by a hash of the id.
+    0.0 for others; null labels are left out.  Of more than ``LABELLED_ROWS`` some
+    are picked by a hash of the id.  The views label all other documents.
     """
     order = F.xxhash64(id_col, F.lit("training"))
     picked = labels.filter(F.col("label").isNotNull() & F.col(id_col).isNotNull()).orderBy(order).limit(LABELLED_ROWS)
-    ids = docs.select(id_col).join(labels, id_col, "left_anti").orderBy(order).limit(POOL_ROWS)
-    chosen = picked.select(id_col, F.col("label").cast("double")).union(ids.select(id_col, F.lit(None).cast("double")))
-    rows = docs.select(id_col, text_col, "lang", "source").join(F.broadcast(chosen), id_col)
-    rows = staged(_features(rows, text_col).select(id_col, "label", "words", VIEWS[1]), "training-words")
+    texts = docs.select(id_col, text_col, "lang", "source")
+    rows = texts.join(F.broadcast(picked.select(id_col, F.col("label").cast("double"))), id_col)
+    known = staged(_features(rows, text_col).select(id_col, "label", "words", VIEWS[1]), "training-words")
     held_back = F.pmod(F.xxhash64(id_col, F.lit("held back")), F.lit(4)) == 0
-    known = rows.filter("label is not null")
     if known.filter(held_back).isEmpty() or known.filter(~held_back).isEmpty():
         return None
     words = _telling_words(known.filter(~held_back))
-    rows = staged(words.transform(rows).drop("words").withColumn("weight", F.lit(1.0)), "training-rows")
-    known, pool = rows.filter("label is not null"), rows.filter("label is null")
+    known = staged(words.transform(known).drop("words").withColumn("weight", F.lit(1.0)), "training-rows")
     taught, combining = known.filter(~held_back), known.filter(held_back)
     views = {view: _fit(taught, view) for view in VIEWS}
-    for _ in range(ROUNDS):
-        lessons = {}
-        for view, other in (VIEWS, VIEWS[::-1]):
-            lessons[other] = _lessons(views[view], view, pool, combining).withColumn("weight", F.lit(TAUGHT_WEIGHT))
-        views = {view: _fit(taught.unionByName(lessons[view]), view) for view in VIEWS}
+    unlabelled = texts.join(labels.filter(F.col("label").isNotNull()).select(id_col), id_col, "left_anti")
+    for salt in range(ROUNDS):
+        lessons = _lessons(views, unlabelled, combining, words, id_col, text_col, salt)
+        views = {view: _fit(taught.select("label", "weight", *VIEWS).unionByName(lessons[view]), view) for view in VIEWS}
     return QualityModel(words, views, _fit(_margins(combining, views), "margins"))
 
 

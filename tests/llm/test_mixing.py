@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopwatch.llm.mixing import mix_sources
 
@@ -54,3 +55,13 @@ def test_odd_rows(spark):
     assert len(out) == 5
     assert all(r["copies"] == 1 for r in out if r["size"] == 0)
     assert all(isinstance(r["target"], float) for r in out)
+
+
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    draw = random.Random(11)
+    rows = [(k, f"s{k % 29:02}", draw.randint(50, 400)) for k in range(29 * 12)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")
+                      .withColumn("extra", F.lit("mine")).withColumn("whole", F.lit("too")))
+    assert mix.filter("extra = 'mine' AND whole = 'too'").count() == len(rows)
+    for r in mix.groupBy("source", "target").agg(F.sum("taken").alias("taken"), F.max("copies").alias("most")).collect():
+        assert abs(r.taken - r.target) <= 200 and r.most <= 2

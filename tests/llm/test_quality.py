@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from hopwatch.llm import pipeline
+from hopwatch.llm import quality
 from hopwatch.llm.quality import fit_for_training, score_quality
 
 
@@ -26,6 +27,40 @@ def test_held_out_accuracy(spark, documents):
     assert len(rows) == 300 and sum(right) >= 285
 
 
+def test_each_view_teaches_the_other(spark, documents, monkeypatch):
+    """Words tell insults, sources tell spam: each view learns from the other what it can't see in few labels."""
+    draw = random.Random(4)
+    words = [f"w{k}" for k in range(800)]
+    texts, sources, good = [], [], []
+    for k in range(1200):
+        bad = k % 3 == 0
+        text = draw.choices(words, k=60)
+        if bad:
+            text[::6] = draw.choices(["dunce", "oaf", "lout", "cad"], k=len(text[::6]))
+        texts.append(" ".join(text))
+        sources.append(draw.choice(["spam", "junk"] if bad else ["press", "books"]))
+        good.append(float(not bad))
+    labels = spark.createDataFrame([(k, good[k]) for k in range(300)], "doc_id long, label double")
+    taught, plain = [], quality._lessons
+
+    def watched(*args):
+        lessons = plain(*args)
+        taught.append({view: {(r.label, r.n) for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+                       for view, rows in lessons.items()})
+        return lessons
+    monkeypatch.setattr(quality, "_lessons", watched)
+    rows = score_quality(documents(texts, sources), labels).filter("doc_id >= 300").collect()
+    assert len(taught) == quality.ROUNDS
+    for lessons in taught:
+        assert all({label for label, _ in lessons[view]} == {0.0, 1.0} for view in quality.VIEWS)
+    # Every unlabelled document can be a lesson.
+    assert sum(n for _, n in taught[-1][quality.VIEWS[0]]) > 600
+    right = sum(r["accepted"] == bool(good[r["doc_id"]]) for r in rows)
+    monkeypatch.setattr(quality, "ROUNDS", 0)
+    alone = score_quality(documents(texts, sources), labels).filter("doc_id >= 300").collect()
+    assert right >= sum(r["accepted"] == bool(good[r["doc_id"]]) for r in alone) - 5
+
+
 def test_without_labels_and_odd_rows(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = documents(["a text", None, ""]).withColumn("lang", F.lit(None).cast("string"))
