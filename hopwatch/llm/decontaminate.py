@@ -9,6 +9,8 @@ asked again with new values is found and a chance likeness is not.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,26 @@ def marked_words(text: Column) -> Column:
     word at the start of a sentence.  Words in capitals are ordinary ones.
     Separators within numbers go.
     """
-    out = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[0-9])[.,](?=[0-9])", "")
+    out = F.regexp_replace(F.coalesce(text, F.lit("")), r"[.,](?=[0-9])(?<=[0-9].)", "")
     out = F.regexp_replace(out, rf"(?<=[0-9])\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {UNIT}$1")
-    out = F.regexp_replace(out, r"(?<=[\p{Ll},]\s)(?=\p{Lu}\p{Ll})", NAME)
-    out = F.regexp_replace(out, rf"(?<![\p{{L}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})", FIRST)
+    out = F.regexp_replace(out, r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll},]\s)", NAME)
+    out = F.regexp_replace(out, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{NAME}])", FIRST)
     words = F.filter(F.split(F.lower(out), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}{FIRST}]+"), lambda w: w != "")
 
-    def settled(found: Column) -> Column:
-        names = F.array_distinct(F.filter(found, lambda w: w.startswith(NAME)))
-        return F.transform(found, lambda w: F.when(~w.startswith(FIRST), w).when(
-            F.array_contains(names, F.concat(F.lit(NAME), F.substring(w, 2, 1 << 20))),
-            F.concat(F.lit(NAME), F.substring(w, 2, 1 << 20))).otherwise(F.substring(w, 2, 1 << 20)))
-    return F.get(F.transform(F.array(words), settled), 0)
+    def settled(found: Column, names: Column) -> Column:
+        def one(w: Column) -> Column:
+            word = F.substring(w, 2, 1 << 20)
+            return F.when(~w.startswith(FIRST), w).when(F.array_contains(names, word), F.concat(F.lit(NAME), word)).otherwise(word)
+        return F.transform(found, one)
+
+    def names(found: Column) -> Column:
+        return F.array_distinct(F.transform(F.filter(found, lambda w: w.startswith(NAME)), lambda w: F.substring(w, 2, 1 << 20)))
+    return _once(words, lambda found: _once(names(found), lambda known: settled(found, known)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is worked out only once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _bare(word: Column) -> Column:

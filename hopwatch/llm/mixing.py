@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopwatch.config import materialize
+from hopwatch.llm.text import staged
 
 TOLERANCE = 1e-6
 MAX_STEPS = 200
@@ -148,7 +149,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     # How soon a document gets one more copy: at 0 on average, never beyond the greatest rate.
     turn = F.when((F.col("size") > 0) & (F.col("_whole") < max_rate), F.floor((draw - F.col("_extra")) * TURNS)).cast("int")
     joined = joined.withColumn("_turn", turn)
-    last = _last_turns(joined.select(key.alias("key"), "size", F.col("_whole").alias("whole"), "target", "_turn"))
+    # A written table has a known size: Spark sends a small one to all tasks.
+    last = staged(_last_turns(joined.select(key.alias("key"), "size", F.col("_whole").alias("whole"), "target", "_turn")), "last-turns")
     copies = F.when(F.col("size") == 0, 1).otherwise(
         F.col("_whole") + F.when(F.col("_turn") <= F.col("_last"), 1).otherwise(0)).cast("long")
     return (joined.withColumn("_key", key).join(last.select(F.col("key").alias("_key"), F.col("last").alias("_last")), "_key", "left")

@@ -104,19 +104,20 @@ def _trusted(model: LogisticRegressionModel, view: str, tests: DataFrame) -> dic
     return out
 
 
-def _lessons(views: dict[str, LogisticRegressionModel], unlabelled: DataFrame, tests: DataFrame, words: CountVectorizerModel,
-             id_col: str, text_col: str, salt: int) -> dict[str, DataFrame]:
+def _lessons(views: dict[str, LogisticRegressionModel], docs: DataFrame, labelled: DataFrame, tests: DataFrame,
+             words: CountVectorizerModel, id_col: str, text_col: str, salt: int) -> dict[str, DataFrame]:
     """By view, documents with labels that the other view is sure of.
 
     Both views label every document in one pass, which keeps an id and two labels.
     The lessons are a sample of these, so that views are fitted on a bounded number.
     """
-    said = words.transform(_features(unlabelled, text_col))
+    said = words.transform(_features(docs, text_col))
     for view, model in views.items():
         least = _trusted(model, view, tests)
         said = _probability(model, said, view, f"p_{view}").withColumn(f"says_{view}", F.coalesce(
             F.when(F.col(f"p_{view}") >= least.get(1.0, 2), 1.0), F.when(1 - F.col(f"p_{view}") >= least.get(0.0, 2), 0.0)))
-    said = staged(said.select(id_col, *(f"says_{view}" for view in views)), "labels-by-view")
+    # Labelled documents are left out only here, where no texts have to be moved for it.
+    said = staged(said.select(id_col, *(f"says_{view}" for view in views)).join(labelled, id_col, "left_anti"), "labels-by-view")
     order = F.xxhash64(id_col, F.lit(f"lesson {salt}"))
     picked = None
     for view, other in (VIEWS, VIEWS[::-1]):
@@ -125,7 +126,7 @@ def _lessons(views: dict[str, LogisticRegressionModel], unlabelled: DataFrame, t
                     .select(id_col, F.lit(other).alias("learner"), F.lit(label).alias("label")))
             picked = some if picked is None else picked.unionByName(some)
     # At most TAUGHT_ROWS rows for each view and label.
-    rows = unlabelled.join(F.broadcast(picked), id_col)
+    rows = docs.join(F.broadcast(picked), id_col)
     taught = staged(words.transform(_features(rows, text_col)).select("learner", "label", *VIEWS)
                     .withColumn("weight", F.lit(TAUGHT_WEIGHT)), "lessons")
     return {view: taught.filter(F.col("learner") == view).drop("learner") for view in VIEWS}
@@ -166,9 +167,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = staged(words.transform(known).drop("words").withColumn("weight", F.lit(1.0)), "training-rows")
     taught, combining = known.filter(~held_back), known.filter(held_back)
     views = {view: _fit(taught, view) for view in VIEWS}
-    unlabelled = texts.join(labels.filter(F.col("label").isNotNull()).select(id_col), id_col, "left_anti")
+    labelled = labels.filter(F.col("label").isNotNull()).select(id_col)
     for salt in range(ROUNDS):
-        lessons = _lessons(views, unlabelled, combining, words, id_col, text_col, salt)
+        lessons = _lessons(views, texts, labelled, combining, words, id_col, text_col, salt)
         views = {view: _fit(taught.select("label", "weight", *VIEWS).unionByName(lessons[view]), view) for view in VIEWS}
     return QualityModel(words, views, _fit(_margins(combining, views), "margins"))
 
