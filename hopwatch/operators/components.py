@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from hopwatch.config import materialize
 
+#: Links for each task and file; fewer of them need no more.
+TASK_LINKS = 50_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node with a link.
@@ -23,13 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
                         .filter("u <> v").distinct())
     state = _state(edges)
     while state[0]:
+        tasks = 1 + state[0] // TASK_LINKS
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("v", "u").toDF("u", "v"))
-        least = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least")))
-        large = materialize(both.filter("v > u").join(least, "u").select("v", "least").toDF("u", "v").distinct())
-        least = materialize(large.groupBy("u").agg(F.min("v").alias("least")))
+        least = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least")).coalesce(tasks))
+        large = materialize(both.filter("v > u").join(least, "u").select("v", "least").toDF("u", "v").distinct().coalesce(tasks))
+        least = materialize(large.groupBy("u").agg(F.min("v").alias("least")).coalesce(tasks))
         moved = (large.join(least, "u").select("v", "least").union(least.select("u", "least"))
                  .toDF("u", "v").filter("u <> v").distinct())
-        edges, before = materialize(moved), state
+        edges, before = materialize(moved.coalesce(tasks)), state
         state = _state(edges)
         if state == before:
             break
