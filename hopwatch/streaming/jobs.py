@@ -338,6 +338,60 @@ def read_links(spark: SparkSession, opts: RunOptions, name: str) -> DataFrame:
     return table.read(version)
 
 
+# ---------------------------------------------------------------- alerts and traces
+
+#: Parts that the traces are dealt into, so that a device on every trace has no task of its own.
+ANSWER_PARTS = 16
+ANSWER_SCHEMA = "seq bigint, part int, trace_id bigint, started_at timestamp"
+
+
+def alert_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Alerts on devices that turn unhealthy, from the table at ``path`` that :func:`track_health` is writing.
+
+    Alerts that a late reading brings about later are among them.
+    """
+    # A repeated batch replaces its files; their rows come again in the new ones.
+    alerts = (spark.readStream.schema(APPENDED_SCHEMA).option("ignoreMissingFiles", "true")
+              .option("recursiveFileLookup", "true").parquet(path))
+    return alerts.filter("valid AND health_status = 1").select("seq", "ip", "sent_at")
+
+
+def track_answers(alerts: DataFrame, traces: DataFrame, opts: RunOptions, name: str, wait: str = "6 hours",
+                  lateness: str = "1 day") -> StreamingQuery:
+    """Look for traces on which a device answers after an alert on it.
+
+    ``alerts`` has ``seq``, ``ip`` and ``sent_at``.  A trace counts if it has a hop at
+    the address and started at or after the alert, but less than ``wait`` later.
+    It is written to ``name`` as soon as both are there.  Where no trace comes, a row
+    without one follows when the wait is over.  Either stream may run ahead: Spark
+    keeps what the slower one may still need, and forgets it ``lateness`` after.
+    """
+    parts = F.sequence(F.lit(0), F.lit(ANSWER_PARTS - 1))
+    asked = alerts.withWatermark("sent_at", lateness).withColumn("part", F.explode(parts))
+    hops = (TR.with_hops(traces.withWatermark("started_at", lateness))
+            .select("trace_id", "started_at", F.pmod(F.xxhash64("trace_id"), F.lit(ANSWER_PARTS)).cast("int").alias("hop_part"),
+                    F.explode(F.array_distinct(F.transform("hops", lambda h: h["ip"]))).alias("hop_ip")))
+    answers = asked.join(hops, (F.col("ip") == F.col("hop_ip")) & (F.col("part") == F.col("hop_part"))
+                         & (F.col("started_at") >= F.col("sent_at"))
+                         & (F.col("started_at") < F.col("sent_at") + F.expr(f"INTERVAL {wait}")), "left_outer")
+    return _start(answers.select("seq", "part", "trace_id", "started_at").writeStream.format("parquet")
+                  .outputMode("append").option("path", opts.output(name)), opts, name)
+
+
+def alert_answers(alerts: DataFrame, answers: DataFrame) -> DataFrame:
+    """Every alert with the ``traces`` that answer it, the ``first_answer`` and whether its wait is ``over``.
+
+    ``answers`` is what :func:`track_answers` has written.  A re-delivered trace counts
+    once.  An alert with no traces whose wait is over needs a visit to the device.
+    """
+    found = answers.groupBy("seq").agg(
+        F.count_distinct("trace_id").alias("traces"), F.min("started_at").alias("first_answer"),
+        (F.count_distinct(F.when(F.col("trace_id").isNull(), F.col("part"))) == ANSWER_PARTS).alias("over"))
+    return alerts.join(found, "seq", "left").select(
+        "seq", "ip", "sent_at", F.coalesce("traces", F.lit(0)).alias("traces"), "first_answer",
+        F.coalesce("over", F.lit(False)).alias("over"))
+
+
 def windowed_signals(messages: DataFrame, opts: RunOptions, size: str = "10 seconds",
                      slide: str = "2 seconds", lateness: str = "10 minutes") -> str:
     """Per device and sliding window of producer time: count and mean signals.

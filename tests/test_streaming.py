@@ -227,3 +227,37 @@ def test_links_of_traces_in_any_order_and_after_a_restart(spark):
             J.track_links(spark.readStream.schema(J.TRACE_SCHEMA).parquet(opts.output("landing")), opts, "links")
         got = TP.link_changes(stored, J.read_links(spark, opts, "links")).collect()
         assert {(*r[:4], *[t and t.day for t in r[4:]]) for r in got} == want
+
+
+def test_traces_answer_alerts_whichever_comes_first(spark):
+    start = datetime(2026, 3, 1)
+    # Hours after the start; the device "b" answers no trace in time.
+    alerts = [(1, "a", 0), (2, "b", 1), (3, "a", 5), (4, "a", 100), (5, "quiet", 200), (6, "b", 300), (7, "b", 301)]
+    traces = [(10, 0, "a"), (11, 5, "a"), (12, 6, "a"), (13, 7, "b"), (14, 99, "a"), (15, 103, "a"), (16, 200, "c"),
+              (17, 300, "c"), (18, 301, "c")]
+    want = {1: (2, 0), 2: (0, None), 3: (2, 5), 4: (1, 103), 5: (0, None), 6: (0, None), 7: (0, None)}
+
+    def arrive(opts, kind, keys):
+        if kind == "alerts":
+            rows = [(seq, ip, start + timedelta(hours=h)) for seq, ip, h in alerts if seq in keys]
+            frame = spark.createDataFrame(rows, "seq long, ip string, sent_at timestamp")
+        else:
+            rows = [(k, "p", "t", start + timedelta(hours=h), f"to t\n 1 x ({ip})  1.0 ms\n 2 x ({ip})  2.0 ms")
+                    for k, h, ip in traces if k in keys]
+            frame = spark.createDataFrame(rows, J.TRACE_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(opts.output(kind))
+
+    all_alerts, all_traces = range(1, 6), range(10, 17)
+    for steps in ([(all_alerts, [10]), ([], all_traces)], [([1], all_traces), ([2, 3], [11]), ([4, 5], [])]):
+        # At last both go on, so that the waits before are over.
+        steps = [*steps, ([6], [17]), ([7], [18])]
+        opts = J.RunOptions(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        for some_alerts, some_traces in steps:
+            arrive(opts, "alerts", some_alerts)
+            arrive(opts, "traces", some_traces)
+            J.track_answers(spark.readStream.schema("seq long, ip string, sent_at timestamp").parquet(opts.output("alerts")),
+                            spark.readStream.schema(J.TRACE_SCHEMA).parquet(opts.output("traces")), opts, "answers")
+        got = J.alert_answers(spark.read.parquet(opts.output("alerts")),
+                              spark.read.schema(J.ANSWER_SCHEMA).parquet(opts.output("answers"))).collect()
+        assert {r.seq: (r.traces, r.first_answer and (r.first_answer - start) // timedelta(hours=1)) for r in got} == want
+        assert {r.seq: r.over for r in got if not r.traces} == {2: True, 5: True, 6: False, 7: False}
