@@ -5,8 +5,8 @@ hexadecimal strings.  Any other run of letters and digits is put through a
 battery of randomness tests for its inferred encoding: chi-squared uniformity
 over the alphabet, the number of runs above and below its middle, and the
 correlation of neighbouring characters.  A string that passes counts as a secret
-only if ordinary writing of its length would hardly be as even; how even it must
-be is set per length class, so that a fixed share of the finds may be false.
+only if it is much likelier among random strings than in ordinary writing; how much
+is set per length class, so that a fixed share of the finds may be false.
 """
 
 from __future__ import annotations
@@ -30,11 +30,16 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A
 DIGITS = "0123456789"
 #: Encodings from narrow to wide: the first whose characters cover a string is its own.
 ENCODINGS = [("^[0-9a-f]+$", DIGITS + "abcdef"), ("^[0-9A-F]+$", DIGITS + "ABCDEF"), ("^[0-9a-z]+$", DIGITS + LOWER),
-             ("^[0-9A-Z]+$", DIGITS + UPPER), ("", DIGITS + UPPER + LOWER + "+/")]
+             ("^[0-9A-Z]+$", DIGITS + UPPER), ("^[0-9A-Za-z]+$", DIGITS + UPPER + LOWER), ("", DIGITS + UPPER + LOWER + "+/")]
 #: Upper 0.1% point of chi-squared with three degrees of freedom, one per test.
 BATTERY_LIMIT = 16.27
-#: Chance that two characters of ordinary writing are equal.
-ORDINARY_MATCH = 0.066
+#: Letters of ordinary writing, each with how many of 1000 letters it is (rare ones raised, as names and codes use them).
+LETTER_SHARES = {"a": 80, "b": 15, "c": 30, "d": 42, "e": 125, "f": 22, "g": 20, "h": 58, "i": 70, "j": 4, "k": 8, "l": 40, "m": 25,
+                 "n": 67, "o": 75, "p": 20, "q": 3, "r": 60, "s": 63, "t": 90, "u": 28, "v": 10, "w": 22, "x": 4, "y": 16, "z": 3}
+#: How often, in percent, one class of characters follows another in ordinary words, names and paths:
+#: a for lower case, A for upper case, 0 for digits, + for signs.
+FOLLOWS = {"aa": 86, "aA": 3, "a0": 5, "a+": 6, "Aa": 45, "AA": 45, "A0": 5, "A+": 5,
+           "0a": 8, "0A": 5, "00": 70, "0+": 17, "+a": 55, "+A": 15, "+0": 28, "++": 2}
 #: Steps per unit of -ln p, and the most steps told apart.
 STEPS, MOST_STEPS = 4, 800
 
@@ -65,8 +70,8 @@ def _known(text: Column, place: int, kind: str, pattern: str, group: int, least:
                                                        s["end"].alias("end")))
 
 
-def _surprise(value: Column, alphabet: str) -> Column:
-    """-ln of a bound on the chance that ordinary writing is as even; 0 if a test fails."""
+def _log_random(value: Column, alphabet: str) -> Column:
+    """ln of the chance of the string among random ones of its length; null if a test fails."""
     size, n = len(alphabet), F.length(value).cast("double")
     letters = F.array(*map(F.lit, alphabet))
     squares = F.aggregate(letters, F.lit(0.0),
@@ -88,19 +93,36 @@ def _surprise(value: Column, alphabet: str) -> Column:
     serial_z = (F.try_divide(F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x), spread) + 1 / n) * F.sqrt(n)
 
     passed = (F.pow(F.greatest(even_z, F.lit(0.0)), F.lit(2)) + runs_z * runs_z + serial_z * serial_z) <= BATTERY_LIMIT
-    shift = (n - 1) * (size * max(ORDINARY_MATCH, 2 / size) - 1)
-    ordinary_z = (size - 1 + shift - uneven) / F.sqrt(2 * (size - 1 + 2 * shift))
-    bound = F.pow(F.greatest(ordinary_z, F.lit(0.0)), F.lit(2)) / 2 + math.log(2)
-    return F.when(passed & (ordinary_z > 0), bound).otherwise(0.0)
+    return F.when(passed, -n * math.log(size))
+
+
+def _log_ordinary(value: Column) -> Column:
+    """ln of the chance that ordinary writing of this length is this very string."""
+    shares = F.array(*(F.struct(F.lit(c).alias("c"), F.lit(math.log(share / 1000)).alias("log")) for c, share in LETTER_SHARES.items()))
+    small, n = F.lower(value), F.length(value)
+    letters = F.aggregate(shares, F.lit(0.0), lambda total, x: total + x["log"] * (n - F.length(F.replace(small, x["c"], F.lit("")))))
+    classes = F.translate(value, LOWER + UPPER + DIGITS + "/", "a" * 26 + "A" * 26 + "0" * 10 + "+")
+    digits, signs = (n - F.length(F.replace(classes, F.lit(c), F.lit(""))) for c in "0+")
+    pairs = F.array(*(F.struct(F.lit(f"[{pair[0]}](?=[{pair[1]}])").alias("pair"), F.lit(math.log(share / 100)).alias("log"))
+                      for pair, share in FOLLOWS.items()))
+    order = F.aggregate(pairs, F.lit(-math.log(4)), lambda total, x: total + x["log"] * F.regexp_count(classes, x["pair"]))
+    return letters - digits * math.log(10) - signs * math.log(2) + order
 
 
 def _tested(text: Column) -> Column:
-    """Spans of all candidates with their length class and rounded surprise."""
+    """Spans of all candidates with their length class and rounded surprise.
+
+    The surprise is -ln of a bound on the chance that ordinary writing is as much
+    likelier to be random: a likelihood ratio of r has a chance of at most 1/r
+    there.  The encoding is chosen to suit the string, which costs their number.
+    """
     def test(span: Column) -> Column:
         value = F.translate(span["value"], "-_", "+/")
-        surprise = F.lit(None).cast("double")
+        log_random = F.lit(None).cast("double")
         for pattern, alphabet in reversed(ENCODINGS):
-            surprise = F.when(value.rlike(pattern), _surprise(value, alphabet)).otherwise(surprise)
+            log_random = F.when(value.rlike(pattern), _log_random(value, alphabet)).otherwise(log_random)
+        ratio = log_random - math.log(len(ENCODINGS)) - _log_ordinary(value)
+        surprise = F.greatest(F.coalesce(ratio, F.lit(0.0)), F.lit(0.0))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"),
                         F.floor(F.log2(F.length(value))).cast("int").alias("length_class"),
                         F.least(F.floor(surprise * STEPS), F.lit(MOST_STEPS)).cast("int").alias("step"))
