@@ -105,7 +105,7 @@ def publish_clean_readings(spark: SparkSession, data_dir: str, brokers: str | No
     """
     messages = R.clean_message(accepted_readings(spark, data_dir))
     folder = None if brokers else run_folder(spark, "topics")
-    publish(messages, topic, brokers=brokers, folder=folder, order="seq")
+    publish(messages, topic, brokers=brokers, folder=folder, order="seq", bounds=seq_bounds(spark, data_dir))
     if folder is None:
         return messages
     return spark.read.parquet(f"{folder}/{topic}")

@@ -3,8 +3,9 @@
 Messages are ``(msg_key, value)`` rows.  With broker addresses they go to
 Kafka (the key becomes the message key, so one device's messages land on one
 topic partition and keep their order).  Without brokers, a Parquet folder per
-topic stands in: rows are hash-partitioned by key and kept in order within
-each part, which is what a consumer of one topic partition would see.
+topic stands in.  There, messages with an order are dealt out by key and by
+ranges of that order, and lie in order within each file: a device that sends a
+large share of all messages is written by many tasks.
 """
 
 from __future__ import annotations
@@ -12,11 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopwatch.operators.ordered import BUCKET, with_order_buckets
+
 
 def publish(messages: DataFrame, topic: str, *, brokers: str | None = None,
             folder: str | None = None, order: str | None = None,
-            partitions: int | None = None) -> None:
-    """Write keyed messages to ``topic``, on Kafka or into ``folder/topic``."""
+            bounds: tuple[int, int] | None = None) -> None:
+    """Write keyed messages to ``topic``, on Kafka or into ``folder/topic``.
+
+    ``order`` names a column of whole numbers; its lowest and highest value as
+    ``bounds`` save a pass over the messages.
+    """
     if brokers:
         (messages.select(F.col("msg_key").alias("key"), F.col("value"))
          .write.format("kafka").option("kafka.bootstrap.servers", brokers)
@@ -24,8 +31,7 @@ def publish(messages: DataFrame, topic: str, *, brokers: str | None = None,
         return
     if folder is None:
         raise ValueError("give brokers or a folder")
-    parts = partitions or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    out = messages.repartition(parts, "msg_key")
     if order:
-        out = out.sortWithinPartitions("msg_key", order)
-    out.write.mode("append").parquet(f"{folder}/{topic}")
+        messages = (with_order_buckets(messages, F.col(order), bounds=bounds).repartition("msg_key", BUCKET)
+                    .sortWithinPartitions("msg_key", order).drop(BUCKET))
+    messages.write.mode("append").parquet(f"{folder}/{topic}")

@@ -11,6 +11,7 @@ from hopwatch.plans import streams as ST
 from hopwatch.schemas import DEVICE_COLUMNS, HOP_LOG_HEADER, MODEM_COLUMNS
 from hopwatch.sinks import jdbc as JS
 from hopwatch.sinks.files import read_lines, write_lines
+from hopwatch.sinks.topics import publish
 from hopwatch.sources import read_table
 from hopwatch.sources.files import read_jdbc_query, read_modem_csv, union_feeds
 from tests.oracle import rows_of
@@ -161,3 +162,20 @@ def test_late_reading_leaves_the_newer_row_in_the_store(spark):
     for seqs in ([1, 2, 4], [3]):
         _arrive(spark, seqs, opts, none, JS.device_store_writer(url, "T", props, opts.output("rejects")))
     assert [r.level for r in JS.read_device_table(spark, url, "T", props).collect()] == [4]
+
+
+def test_a_busy_device_is_published_by_many_tasks(spark):
+    rows = [(seq, "busy" if seq % 10 else f"device {seq % 7}", f"value {seq}") for seq in range(2000)]
+    folder = fresh("topics-")
+    # So few rows would otherwise end up in one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish(spark.createDataFrame(rows, "seq long, msg_key string, value string"), "out", folder=folder, order="seq")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {}
+    for r in spark.read.parquet(f"{folder}/out").select("*", F.input_file_name().alias("file")).collect():
+        files.setdefault(r.file, []).append((r.msg_key, r.seq, r.value))
+    assert sorted((seq, key, value) for part in files.values() for key, seq, value in part) == rows
+    assert all(part == sorted(part) for part in files.values())
+    assert max(sum(key == "busy" for key, *_ in part) for part in files.values()) < 900

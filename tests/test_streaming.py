@@ -158,6 +158,18 @@ def test_idle_reset_stream_equals_batch(spark, small_dir):
     same_rows(_events(spark, opts), want.select(*HEALTH_COLUMNS))
 
 
+def test_windows_that_the_stream_has_closed_stay_as_they_are(spark):
+    start = datetime(2026, 3, 1)
+    # Half an hour of readings, a minute apart: the stream closes the windows of the first twenty minutes.
+    rows = [(k, "t", None, f"a|||||||p|1|{k}.5|70", start + timedelta(minutes=k)) for k in range(30)]
+    folder = tempfile.mkdtemp(prefix="messages-", dir="/tmp")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "reading_messages.parquet"))
+    got = ST.windowed_signals(spark, folder).collect()
+    assert len(got) == len({r.window_start for r in got}) == 30 * 5
+    assert all(r.readings == 1 and r.avg_strength == (r.window_end - start) // timedelta(minutes=1) + 0.5
+               for r in got if r.window_start >= start)
+
+
 def test_windowed_signals_equal_batch_windows(spark, small_dir):
     from hopwatch.operators import windows as W
     got = ST.windowed_signals(spark, small_dir)
