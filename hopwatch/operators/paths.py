@@ -11,15 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopwatch.config import materialize
-from hopwatch.operators.graph import reach
+from hopwatch.operators.graph import flood, reach, route_steps
 from hopwatch.operators.skew import spread_join
-from hopwatch.operators.topology import consecutive_pairs
-
-
-def route_steps(routes: DataFrame) -> DataFrame:
-    """Distinct directed edges ``(src, dst)`` of the routes' paths, loops to the same address left out."""
-    pairs = routes.select(F.explode(consecutive_pairs(F.col("path"))).alias("e"))
-    return pairs.select("e.*").filter("src <> dst").distinct()
 
 
 # ---------------------------------------------------------------- dominators
@@ -165,21 +158,6 @@ def route_bypasses(routes: DataFrame, failing: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- repairs
 
-def flood(steps: DataFrame, starts: DataFrame) -> DataFrame:
-    """``source, ip`` for everything that each start reaches over ``steps``, itself included.
-
-    ``starts`` has ``source`` and ``ip``, the address to start from.
-    """
-    steps = materialize(steps)
-    ahead = materialize(starts.select("source", "ip").distinct())
-    seen = ahead
-    while not ahead.isEmpty():
-        further = ahead.join(steps, F.col("ip") == F.col("src")).select("source", F.col("dst").alias("ip")).distinct()
-        ahead = materialize(further.join(seen, ["source", "ip"], "left_anti"))
-        seen = seen.union(ahead)
-    return seen
-
-
 def repair_gain(routes: DataFrame, failing: DataFrame, root: str = "localhost") -> DataFrame:
     """Per failing address: how many ``root`` reaches again if only this one is repaired.
 

@@ -65,6 +65,14 @@ def test_reach_with_loops(spark):
                    ("e", "f"): 1}
 
 
+def test_many_sources_take_each_edge_once(spark, monkeypatch):
+    # 40 routes behind one core address: along whole routes, each source would meet all of them.
+    monkeypatch.setattr(GR, "_along_routes", None)
+    routes = spark.createDataFrame([(str(k), [f"s{k}", "core", f"t{k}"]) for k in range(40)], "route_id string, path array<string>")
+    got = GR.reach(routes, spark.createDataFrame([(f"s{k}",) for k in range(40)], "ip string"))
+    assert got.groupBy("distance").count().orderBy("distance").collect() == [(1, 40), (2, 1600)]
+
+
 def test_downstream_reach_brute_force(spark, mid_dir):
     adj = defaultdict(set)
     for a, b in edge_set(route_list(spark, mid_dir)):
