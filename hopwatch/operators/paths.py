@@ -169,7 +169,8 @@ def repair_gain(routes: DataFrame, failing: DataFrame, root: str = "localhost")
     steps = materialize(route_steps(routes))
     working = materialize(steps.join(fails.withColumnRenamed("ip", "dst"), "dst", "left_anti"))
     start = routes.sparkSession.createDataFrame([(root, root)], "source string, ip string")
-    served = materialize(flood(working, start).select("ip"))
+    # Nearly all addresses are served: too many to be gathered on the driver for the joins below.
+    served = materialize(flood(working, start).select("ip")).hint("merge")
     first = (steps.join(served.withColumnRenamed("ip", "src"), "src", "left_semi")
              .join(fails.withColumnRenamed("ip", "dst"), "dst", "left_semi")
              .select(F.col("dst").alias("source"), F.col("dst").alias("ip")))

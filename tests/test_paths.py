@@ -5,6 +5,8 @@ from collections import deque
 
 import pytest
 
+from hopwatch.config import checkpoint_root
+from hopwatch.operators import graph as GR
 from hopwatch.operators import paths as P
 from hopwatch.operators.components import connected_components
 
@@ -95,6 +97,22 @@ def test_repair_gain(spark, seed):
     assert {r.ip: r.restored for r in P.repair_gain(frame, spark.createDataFrame(rows, "ip string"), "r").collect()} == want
 
 
+def test_repairs_gather_no_edges_on_the_driver(spark, monkeypatch, tmp_path):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+    checkpoint_root(spark)
+    for module in (P, GR):
+        monkeypatch.setattr(module, "materialize", recorded, raising=False)
+    # As files, the routes are known to be small.
+    random_routes(spark, 1)[1].write.parquet(f"{tmp_path}/routes")
+    P.repair_gain(spark.read.parquet(f"{tmp_path}/routes"), spark.createDataFrame([("n0",), ("n3",)], "ip string"), "r").collect()
+    rounds = [x for x in plans if "LeftAnti" in x and "source" in x]
+    assert rounds and not [x for x in rounds if "BroadcastExchange" in x]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 300)] + [(7, k) for k in range(500, 700)] + [(9, 9), (3, 2), (2, 3)]
     random.Random(2).shuffle(links)
