@@ -185,6 +185,22 @@ def test_windowed_signals_equal_batch_windows(spark, small_dir):
     assert got.select(*keep).distinct().count() == got.count()
 
 
+def _state_files(opts, name):
+    """Kinds of files in which a query's checkpoint keeps its state."""
+    return {os.path.splitext(f)[1] for _, _, files in os.walk(os.path.join(opts.checkpoint(name), "state"))
+            for f in files if not f.startswith((".", "_"))}
+
+
+def test_open_windows_are_kept_on_disk(spark, small_dir):
+    opts = J.RunOptions(tempfile.mkdtemp(prefix="windows-", dir="/tmp"))
+    before = {key: spark.conf.get(key, None) for key in J.STATE_SETTINGS}
+    J.windowed_signals(J.file_message_stream(spark, os.path.join(small_dir, "{reading_messages}.parquet")), opts)
+    # State that is held in memory is logged as .delta files.
+    kinds = _state_files(opts, "windows")
+    assert ".zip" in kinds and ".delta" not in kinds
+    assert {key: spark.conf.get(key, None) for key in J.STATE_SETTINGS} == before
+
+
 def _arrive(spark, seqs, opts, base, *sinks, **kwargs):
     """Readings of one device with the given places in the log, as one micro-batch of a restarted run."""
     start = datetime(2026, 3, 3)
