@@ -285,6 +285,8 @@ def test_traces_answer_alerts_whichever_comes_first(spark):
             arrive(opts, "traces", some_traces)
             J.track_answers(spark.readStream.schema("seq long, ip string, sent_at timestamp").parquet(opts.output("alerts")),
                             spark.readStream.schema(J.TRACE_SCHEMA).parquet(opts.output("traces")), opts, "answers")
+        # Alerts and traces that wait for each other are kept on disk; .delta files would log state held in memory.
+        assert ".delta" not in _state_files(opts, "answers")
         got = J.alert_answers(spark.read.parquet(opts.output("alerts")),
                               spark.read.schema(J.ANSWER_SCHEMA).parquet(opts.output("answers"))).collect()
         assert {r.seq: (r.traces, r.first_answer and (r.first_answer - start) // timedelta(hours=1)) for r in got} == want
