@@ -291,3 +291,16 @@ def test_traces_answer_alerts_whichever_comes_first(spark):
                               spark.read.schema(J.ANSWER_SCHEMA).parquet(opts.output("answers"))).collect()
         assert {r.seq: (r.traces, r.first_answer and (r.first_answer - start) // timedelta(hours=1)) for r in got} == want
         assert {r.seq: r.over for r in got if not r.traces} == {2: True, 5: True, 6: False, 7: False}
+
+
+def test_small_payload_files_share_tasks(spark, tmp_path):
+    landing, cores = tmp_path / "landing", spark.sparkContext.defaultParallelism
+    landing.mkdir()
+    count = 80 * cores
+    for k in range(count):
+        (landing / f"{k}.txt").write_text(f"to {k}\n")
+    out = J.landing_payloads(spark, str(landing), J.RunOptions(str(tmp_path / "run")))
+    got = spark.read.parquet(out)
+    assert {(r.trace_id, r.content) for r in got.collect()} == {(k, f"to {k}\n") for k in range(count)}
+    # Every task writes one file.
+    assert len(got.inputFiles()) <= cores + 1
