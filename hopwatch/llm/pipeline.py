@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopwatch.config import table_path
+from hopwatch.config import staged, table_path
 from hopwatch.llm.decontaminate import find_leaks
 from hopwatch.llm.line_dedup import remove_shared_lines
 from hopwatch.llm.minhash_dedup import near_duplicates
 from hopwatch.llm.mixing import mix_sources
 from hopwatch.llm.quality import fit_for_training, score_quality
-from hopwatch.llm.text import staged, word_count
+from hopwatch.llm.text import word_count
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,3 +63,9 @@ def test_components_of_a_long_path(spark):
     pairs = [(k + 1, k) for k in range(100)] + [(200, 201), (201, 202), (300, 300)]
     found = dict(connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
     assert found == dict.fromkeys(range(101), 0) | {200: 200, 201: 200, 202: 200}
+
+
+def test_size_estimates_of_components_do_not_grow_with_the_rounds(spark):
+    found = connected_components(spark.range(300).selectExpr("id AS a", "id + 1 AS b"))
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 1 << 40
