@@ -58,3 +58,15 @@ def test_repeated_rows_and_no_rows(spark, documents):
     docs = spark.createDataFrame([(None, "q" * 10 + "r" * 90), (None, "q" * 10 + "r" * 90)], "doc_id long, text string")
     assert [bytes(r["kept"]) for r in remove_repeats(docs, length=100).collect()] == [b"", b""]
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_fetched_bytes_are_written_without_a_shuffle(documents, monkeypatch):
+    plans, write = {}, suffix_dedup.staged
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+    monkeypatch.setattr(suffix_dedup, "staged", recorded)
+    remove_repeats(documents(corpus(5)), length=100)
+    after_fetching = plans["surrounding-bytes"].split("MapInArrow")[0]
+    assert "Exchange" not in after_fetching and "Join" not in after_fetching
