@@ -157,3 +157,18 @@ def test_pagerank_fixed_point(spark, request, which):
     assert set(got) == set(rank)
     for v in nodes:
         assert abs(got[v] - rank[v]) <= 1e-4 * rank[v]
+
+
+def test_pagerank_rounds_do_not_grow_with_the_graph(spark, monkeypatch):
+    settled, settle = [], GR._settle
+
+    def counted(df, round_no):
+        settled.append(round_no)
+        return settle(df, round_no)
+    monkeypatch.setattr(GR, "_settle", counted)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # A ring with an address hanging on every second one.
+    ring = [(f"r{k}", f"r{(k + 1) % 100}") for k in range(100)] + [(f"x{k}", f"r{k}") for k in range(0, 100, 2)]
+    assert GR.pagerank(spark.createDataFrame(ring, "src string, dst string")).count() == 150
+    assert 5 * (len(settled) - 1) <= 90
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
