@@ -2,10 +2,11 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from hopwatch.llm.packing import fill_bins, pack, token_pieces
+from hopwatch.llm.packing import WordIds, fill_bins, pack, token_pieces
 
 ODD_TEXTS = ["Hello, world. It's fine!", "", None, "a.,b ...x;y", "café é.́   tab\tand\r\nlines", "I'd 12.5% <|endoftext|>,ok",
              "İstanbul ΣΣ. 你好。 \U0001f600!", "word " * 3000, "  \n\n  ", "Hello, world. It's fine!"]
@@ -73,3 +74,15 @@ def test_each_combination_is_the_fullest():
             for s, n in used:
                 left[s] -= times * n
         assert not any(left)
+
+
+def test_words_of_one_normal_form_are_tokenized_once(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        known = WordIds(file.read())
+    texts = ["Routers routers ROUTERS", "routers$$$ <|endoftext|> <|ENDOFTEXT|> a\tb ÉTÉ été ́x"]
+    ids, sizes = known.encode(pa.array(texts))
+    plain = [Tokenizer.from_file(tokenizer_file).encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == plain[0] + plain[1] and sizes.tolist() == [len(p) for p in plain]
+    before = len(known._ends)
+    known.encode(pa.array(["rOUTERS RoUtErS été"]))
+    assert len(known._ends) == before
