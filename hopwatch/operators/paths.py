@@ -122,22 +122,25 @@ def shortest_ways(steps: DataFrame, pairs: DataFrame) -> DataFrame:
     no further part.  Returns the pairs with ``bypass``, the addresses of the way.
     """
     steps = materialize(steps)
-    wanted = materialize(pairs.select("before_ip", "after_ip").distinct())
-    ahead = materialize(wanted.select("before_ip", F.col("before_ip").alias("after_ip"),
-                                      F.array("before_ip").alias("bypass")).distinct())
-    seen, found = ahead.drop("bypass"), None
+    pair = ["before_ip", "after_ip"]
+    wanted = materialize(pairs.select(*pair).distinct())
+    start = wanted.select("before_ip", F.col("before_ip").alias("after_ip"), F.array("before_ip").alias("bypass")).distinct()
+    # Marked when written: else all rounds would be joined with their pairs again for the result.
+    ahead = materialize(start.join(wanted.withColumn("hit", F.lit(True)), pair, "left"))
+    seen, found = ahead.select(*pair), None
     while True:
-        hits = ahead.join(wanted, ["before_ip", "after_ip"])
-        found = hits if found is None else found.unionByName(hits)
-        wanted = materialize(wanted.join(ahead, ["before_ip", "after_ip"], "left_anti"))
+        hits = ahead.filter("hit").drop("hit")
+        found = hits if found is None else found.union(hits)
+        wanted = materialize(wanted.join(hits, pair, "left_anti"))
         further = (ahead.join(wanted.select("before_ip").distinct(), "before_ip", "left_semi")
                    .join(steps, F.col("after_ip") == F.col("src"))
                    .groupBy("before_ip", F.col("dst").alias("after_ip")).agg(F.min("bypass").alias("bypass"))
-                   .join(seen, ["before_ip", "after_ip"], "left_anti"))
-        ahead = materialize(further.withColumn("bypass", F.concat("bypass", F.array("after_ip"))))
+                   .join(seen, pair, "left_anti"))
+        ahead = materialize(further.withColumn("bypass", F.concat("bypass", F.array("after_ip")))
+                            .join(wanted.withColumn("hit", F.lit(True)), pair, "left"))
         if ahead.isEmpty():
             return found
-        seen = seen.union(ahead.drop("bypass"))
+        seen = seen.union(ahead.select(*pair))
 
 
 def route_bypasses(routes: DataFrame, failing: DataFrame) -> DataFrame:

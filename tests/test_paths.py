@@ -62,6 +62,16 @@ def test_a_chain_a_loop_and_an_unknown_root(spark):
     assert P.single_points_of_failure(frame.limit(0), "r").count() == 0
 
 
+def test_ways_are_read_without_repeating_the_search(spark, capsys):
+    steps = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "src string, dst string")
+    pairs = spark.createDataFrame([("a", "d"), ("a", "b"), ("d", "a"), ("c", "c")], "before_ip string, after_ip string")
+    found = P.shortest_ways(steps, pairs)
+    assert {(r.before_ip, r.after_ip): "".join(r.bypass) for r in found.collect()} == {
+        ("a", "d"): "abcd", ("a", "b"): "ab", ("c", "c"): "c"}
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_bypasses(spark, seed):
     rows, frame = random_routes(spark, seed, nodes=12, routes=14, length=8)
